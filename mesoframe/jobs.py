@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mesoframe import session
-from mesoframe.plans import analytics, validation
-from mesoframe.sources.tables import Tables
+from mesoframe.operators import decode
+from mesoframe.plans import analytics, ingest, validation
+from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, REJECT_SCHEMA
+from mesoframe.sources.tables import Tables, read_observations
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -137,3 +139,154 @@ def latest_observation(spark, tables_dir) -> DataFrame:
 def station_counts(spark, tables_dir) -> DataFrame:
     """Stored rows per station id."""
     return validation.station_counts(_tables(spark, tables_dir).observations(spark))
+
+
+# --- decoding and loading --------------------------------------------------
+
+
+def flatten_observations(spark, tables_dir) -> DataFrame:
+    """Decoded feature rows with missing measures stored as 0."""
+    responses = _tables(spark, tables_dir).obs_responses(spark)
+    return decode.flatten_responses(responses, "zero").select(*FEATURE_COLUMNS)
+
+
+def flatten_keep_nulls(spark, tables_dir) -> DataFrame:
+    """Decoded feature rows with missing measures kept null."""
+    responses = _tables(spark, tables_dir).obs_responses(spark)
+    return decode.flatten_responses(responses, "null").select(*FEATURE_COLUMNS)
+
+
+def rejected_payloads(spark, tables_dir, quarantine_path=None) -> DataFrame:
+    """Rejected responses and features, written to a quarantine folder and
+    returned as read back from it."""
+    responses = _tables(spark, tables_dir).obs_responses(spark)
+    path = quarantine_path or session.fresh_path(spark, "quarantine")
+    decode.rejected_payloads(responses).write.mode("append").parquet(path)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path)
+
+
+def reject_summary(spark, tables_dir) -> DataFrame:
+    """Reject counts per station and reason."""
+    responses = _tables(spark, tables_dir).obs_responses(spark)
+    rejects = decode.rejected_payloads(responses)
+    return rejects.groupBy("station_id", "reason").agg(F.count("*").alias("n_rejects"))
+
+
+def response_outcomes(spark, tables_dir) -> DataFrame:
+    """How each station's requests ended."""
+    return decode.response_outcomes(_tables(spark, tables_dir).obs_responses(spark))
+
+
+def lookback_filter(spark, tables_dir) -> DataFrame:
+    """Decoded features inside their request's window."""
+    return ingest.lookback_filter(_tables(spark, tables_dir).obs_responses(spark))
+
+
+def late_features(spark, tables_dir) -> DataFrame:
+    """Features observed before their request's window."""
+    return ingest.late_features(_tables(spark, tables_dir).obs_responses(spark))
+
+
+def dedupe_first_wins(spark, tables_dir) -> DataFrame:
+    """First arrival of every natural key among decoded in-window features."""
+    return ingest.first_arrivals(_tables(spark, tables_dir).obs_responses(spark))
+
+
+def new_observations(spark, tables_dir) -> DataFrame:
+    """First arrivals whose key is not stored yet."""
+    t = _tables(spark, tables_dir)
+    batch = ingest.first_arrivals(t.obs_responses(spark))
+    return ingest.new_observations(batch, t.observations(spark))
+
+
+def ignored_corrections(spark, tables_dir) -> DataFrame:
+    """Resent readings that differ from the stored row of their key."""
+    t = _tables(spark, tables_dir)
+    return ingest.ignored_corrections(t.obs_responses(spark), t.observations(spark))
+
+
+def roster_filter(spark, tables_dir) -> DataFrame:
+    """Raw responses of roster stations."""
+    t = _tables(spark, tables_dir)
+    return ingest.roster_filter(t.obs_responses(spark), t.roster(spark))
+
+
+def load_roster(spark, tables_dir) -> DataFrame:
+    """One roster line per station id (a missing roster reads as empty)."""
+    return ingest.load_roster(_tables(spark, tables_dir).roster(spark))
+
+
+def load_counts(spark, tables_dir) -> DataFrame:
+    """Counts of loading roster stations' responses into the stored table."""
+    t = _tables(spark, tables_dir)
+    return ingest.load_counts(
+        t.obs_responses(spark), t.roster(spark), t.observations(spark)
+    )
+
+
+def unknown_station_requests(spark, tables_dir) -> DataFrame:
+    """Requested ids that appear on no saved catalog line."""
+    t = _tables(spark, tables_dir)
+    responses = t.obs_responses(spark).select("response_seq", "station_id", "status")
+    unknown = responses.join(t.stations(spark).select("station_id"), "station_id", "left_anti")
+    return unknown.groupBy("station_id").agg(
+        F.count_distinct("response_seq").alias("n_requests"),
+        F.count_distinct(F.when(F.col("status") == 200, F.col("response_seq"))).alias("n_ok"),
+    )
+
+
+def _overlay(spark, history: DataFrame, table_path: str) -> DataFrame:
+    """Read-only history plus the rows a job appended to ``table_path``."""
+    added = read_observations(spark, table_path).select(*OBSERVATION_COLUMNS)
+    return history.select(*OBSERVATION_COLUMNS).unionByName(added)
+
+
+def ingest_observations(spark, tables_dir, missing="zero", table_path=None) -> DataFrame:
+    """Load roster stations' responses idempotently and return the table.
+
+    The stored history in ``tables_dir`` is read-only here, so new rows are
+    appended to a fresh table (partitioned by obs_date) that extends it; the
+    result is history plus appended rows.
+    """
+    t = _tables(spark, tables_dir)
+    target = table_path or session.fresh_path(spark, "observations")
+    history = t.observations(spark)
+    ingest.load_observations(
+        spark,
+        t.obs_responses(spark),
+        t.roster(spark),
+        target,
+        session.fresh_path(spark, "quarantine"),
+        missing,
+        history,
+    )
+    return _overlay(spark, history, target)
+
+
+def rebuild_from_responses(spark, tables_dir, table_path=None) -> DataFrame:
+    """Rebuild an observation table from every saved response."""
+    t = _tables(spark, tables_dir)
+    target = table_path or session.fresh_path(spark, "observations")
+    ingest.rebuild_observations(
+        spark, t.obs_responses(spark), target, session.fresh_path(spark, "quarantine")
+    )
+    return read_observations(spark, target).select(*OBSERVATION_COLUMNS)
+
+
+def backfill_in_batches(spark, tables_dir, runs=3, table_path=None) -> DataFrame:
+    """Replay saved responses in ``runs`` consecutive response_seq ranges."""
+    t = _tables(spark, tables_dir)
+    target = table_path or session.fresh_path(spark, "observations")
+    history = t.observations(spark)
+    ingest.backfill_in_batches(
+        spark,
+        t.obs_responses(spark),
+        t.roster(spark),
+        target,
+        session.fresh_path(spark, "quarantine"),
+        runs,
+        target + "-progress",
+        "zero",
+        history,
+    )
+    return _overlay(spark, history, target)
