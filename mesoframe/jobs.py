@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from mesoframe import session
 from mesoframe.operators import decode
-from mesoframe.plans import analytics, ingest, validation
+from mesoframe.operators import catalog
+from mesoframe.plans import analytics, ingest, monitoring, stations, validation
 from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, REJECT_SCHEMA
 from mesoframe.sources.tables import Tables, read_observations
 
@@ -290,3 +291,125 @@ def backfill_in_batches(spark, tables_dir, runs=3, table_path=None) -> DataFrame
         history,
     )
     return _overlay(spark, history, target)
+
+
+# --- catalog and roster ----------------------------------------------------
+
+
+def build_station_catalog(spark, tables_dir, path=None) -> DataFrame:
+    """Decode catalog pages and save the catalog as CSV; returns it read back."""
+    t = _tables(spark, tables_dir)
+    target = path or session.fresh_path(spark, "stations.csv")
+    return stations.build_station_catalog(spark, t.catalog_pages(spark), target)
+
+
+def catalog_head(spark, tables_dir, n=100) -> DataFrame:
+    """First catalog lines in response order."""
+    return catalog.catalog_head(_tables(spark, tables_dir).catalog_pages(spark), n)
+
+
+def choose_roster(spark, tables_dir, n=5, seed=42, path=None) -> DataFrame:
+    """Seeded sample of catalog lines, saved as the roster CSV."""
+    t = _tables(spark, tables_dir)
+    target = path or session.fresh_path(spark, "roster.csv")
+    sample = stations.choose_roster(t.stations(spark), n, seed)
+    return stations.save_roster(spark, sample, target)
+
+
+def export_catalog_csv(spark, tables_dir, path=None) -> DataFrame:
+    """Saved catalog written as CSV and read back."""
+    t = _tables(spark, tables_dir)
+    target = path or session.fresh_path(spark, "stations.csv")
+    return stations.export_catalog_csv(spark, t.stations(spark), target)
+
+
+def station_requests(
+    spark, tables_dir, as_of=None, base_url=stations.DEFAULT_BASE_URL
+) -> DataFrame:
+    """One observation request per roster station."""
+    roster = _tables(spark, tables_dir).roster(spark)
+    return stations.station_requests(roster, _as_of(spark, tables_dir, as_of), base_url)
+
+
+def catalog_duplicates(spark, tables_dir) -> DataFrame:
+    """Ids listed more than once in the saved catalog."""
+    return stations.catalog_duplicates(_tables(spark, tables_dir).stations(spark))
+
+
+def catalog_changes(spark, tables_dir) -> DataFrame:
+    """Stations added, removed or renamed between saved and fresh catalog."""
+    t = _tables(spark, tables_dir)
+    return stations.catalog_changes(t.stations(spark), t.catalog_pages(spark))
+
+
+# --- monitoring ------------------------------------------------------------
+
+
+def station_freshness(spark, tables_dir, as_of=None) -> DataFrame:
+    """Latest observation per station and its age."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return monitoring.station_freshness(obs, _as_of(spark, tables_dir, as_of))
+
+
+def stale_roster_stations(spark, tables_dir, as_of=None, max_age_hours=24.0) -> DataFrame:
+    """Roster stations without a recent enough reading."""
+    t = _tables(spark, tables_dir)
+    return monitoring.stale_roster_stations(
+        t.roster(spark), t.observations(spark), _as_of(spark, tables_dir, as_of), max_age_hours
+    )
+
+
+def roster_coverage(spark, tables_dir) -> DataFrame:
+    """Stored rows and time range of every roster station."""
+    t = _tables(spark, tables_dir)
+    return monitoring.roster_coverage(t.roster(spark), t.observations(spark))
+
+
+def daily_completeness(spark, tables_dir) -> DataFrame:
+    """Per station and UTC day: rows, hours, instants, readings per measure."""
+    return monitoring.daily_completeness(_tables(spark, tables_dir).observations(spark))
+
+
+def reporting_gaps(spark, tables_dir, min_gap_hours=6.0) -> DataFrame:
+    """Silences longer than ``min_gap_hours`` per station."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return monitoring.reporting_gaps(obs, min_gap_hours)
+
+
+def station_name_history(spark, tables_dir) -> DataFrame:
+    """Ids stored under more than one name."""
+    return monitoring.station_name_history(_tables(spark, tables_dir).observations(spark))
+
+
+def shared_station_names(spark, tables_dir) -> DataFrame:
+    """Names stored for more than one id."""
+    return monitoring.shared_station_names(_tables(spark, tables_dir).observations(spark))
+
+
+def instant_spelling_duplicates(spark, tables_dir) -> DataFrame:
+    """Readings stored twice under two spellings of one instant."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return monitoring.instant_spelling_duplicates(obs)
+
+
+def observations_with_zone(spark, tables_dir) -> DataFrame:
+    """Observations with the zone taken from the roster."""
+    t = _tables(spark, tables_dir)
+    return monitoring.observations_with_zone(t.observations(spark), t.roster(spark))
+
+
+def approx_distinct_stations_per_day(spark, tables_dir) -> DataFrame:
+    """Estimated distinct reporting stations per UTC date."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return monitoring.approx_distinct_stations_per_day(obs)
+
+
+def approx_temperature_quantiles(spark, tables_dir) -> DataFrame:
+    """Approximate temperature median and 90th percentile per station."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return monitoring.approx_temperature_quantiles(obs)
+
+
+def approx_busiest_stations(spark, tables_dir, k=10) -> DataFrame:
+    """The stations with the most stored rows."""
+    return monitoring.busiest_stations(_tables(spark, tables_dir).observations(spark), k)

@@ -101,7 +101,7 @@ CATALOG_BODY_DDL = (
     "features ARRAY<STRUCT<"
     "geometry: VARIANT, "
     "properties: STRUCT<"
-    "stationIdentifier: STRING, name: STRING, latitude: DOUBLE, longitude: DOUBLE, "
+    "stationIdentifier: STRING, name: STRING, latitude: VARIANT, longitude: VARIANT, "
     "timeZone: STRING, elevation: VARIANT>>>, "
     "_corrupt_record STRING"
 )
