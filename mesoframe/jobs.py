@@ -413,3 +413,76 @@ def approx_temperature_quantiles(spark, tables_dir) -> DataFrame:
 def approx_busiest_stations(spark, tables_dir, k=10) -> DataFrame:
     """The stations with the most stored rows."""
     return monitoring.busiest_stations(_tables(spark, tables_dir).observations(spark), k)
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def _stream_observations(spark, tables_dir, aggregate: str) -> DataFrame:
+    from mesoframe.schemas import OBSERVATION_SCHEMA
+    from mesoframe.streaming import aggregates, runner
+
+    t = _tables(spark, tables_dir)
+    runner.prepare(spark)
+    stream = runner.file_stream(spark, t.path("observations"), OBSERVATION_SCHEMA)
+    base = session.fresh_path(spark, f"stream-{aggregate}")
+    return aggregates.run_aggregate(aggregate, stream, base + "/checkpoint", base + "/log")
+
+
+def streaming_station_counts(spark, tables_dir) -> DataFrame:
+    """Running row count per station over the table read as a stream."""
+    return _stream_observations(spark, tables_dir, "station_counts")
+
+
+def streaming_latest_observation(spark, tables_dir) -> DataFrame:
+    """Running latest instant per station over the table read as a stream."""
+    return _stream_observations(spark, tables_dir, "latest_observation")
+
+
+def streaming_daily_humidity_range(spark, tables_dir) -> DataFrame:
+    """Running daily humidity range per name over the table read as a stream."""
+    return _stream_observations(spark, tables_dir, "daily_humidity_range")
+
+
+def streaming_hourly_counts(spark, tables_dir) -> DataFrame:
+    """Hourly event-time counts per station over the table read as a stream."""
+    return _stream_observations(spark, tables_dir, "hourly_counts")
+
+
+def streaming_reject_counts(spark, tables_dir) -> DataFrame:
+    """Running reject count per reason over responses read as a stream."""
+    from mesoframe.schemas import OBS_RESPONSE_SCHEMA
+    from mesoframe.streaming import ingest as stream_ingest
+    from mesoframe.streaming import runner
+
+    t = _tables(spark, tables_dir)
+    runner.prepare(spark)
+    stream = runner.file_stream(spark, t.path("obs_responses"), OBS_RESPONSE_SCHEMA)
+    base = session.fresh_path(spark, "stream-rejects")
+    return stream_ingest.reject_counts_stream(
+        stream, base + "/quarantine", base + "/counts", base + "/checkpoint"
+    )
+
+
+def streaming_ingest(spark, tables_dir, missing="zero", table_path=None) -> DataFrame:
+    """Load responses as a stream into a table extending the stored history."""
+    from mesoframe.schemas import OBS_RESPONSE_SCHEMA
+    from mesoframe.streaming import ingest as stream_ingest
+    from mesoframe.streaming import runner
+
+    t = _tables(spark, tables_dir)
+    runner.prepare(spark)
+    target = table_path or session.fresh_path(spark, "observations")
+    base = session.fresh_path(spark, "stream-ingest")
+    history = t.observations(spark)
+    stream = runner.file_stream(spark, t.path("obs_responses"), OBS_RESPONSE_SCHEMA)
+    stream_ingest.ingest_stream(
+        stream,
+        t.roster(spark),
+        target,
+        base + "/quarantine",
+        base + "/checkpoint",
+        missing,
+        history,
+    )
+    return _overlay(spark, history, target)

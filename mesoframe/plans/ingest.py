@@ -221,19 +221,22 @@ def load_observations(
     quarantine_path: str,
     missing: str = "zero",
     history: DataFrame | None = None,
+    replace_rejects: bool = False,
 ) -> LoadResult:
     """Load raw responses into the observation table at ``table_path``.
 
     ``roster=None`` loads every requested station.  ``history`` holds rows
     stored outside ``table_path`` that count as already stored (for example a
     read-only archive the table extends).  Rejects are appended to
-    ``quarantine_path``.  Returns the load counts.
+    ``quarantine_path``, or replace its content when ``replace_rejects`` is
+    set (a per-batch quarantine folder written again on a replay).  Returns
+    the load counts.
     """
     ours = responses if roster is None else roster_filter(responses, roster)
     decoded = stage(decode_responses(ours, missing), "decoded")
 
     reject_rows(decoded).dropDuplicates(["response_seq", "feature_pos"]).write.mode(
-        "append"
+        "overwrite" if replace_rejects else "append"
     ).parquet(quarantine_path)
 
     in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)

@@ -84,3 +84,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
