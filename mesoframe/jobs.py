@@ -486,3 +486,26 @@ def streaming_ingest(spark, tables_dir, missing="zero", table_path=None) -> Data
         history,
     )
     return _overlay(spark, history, target)
+
+
+# --- full run --------------------------------------------------------------
+
+
+def full_run(spark, tables_dir, as_of=None, table_path=None) -> DataFrame:
+    """Ingest roster stations' responses, then validate and analyse the
+    loaded table; returns one row per report with its row count."""
+    from mesoframe.plans import run
+
+    t = _tables(spark, tables_dir)
+    instant = _as_of(spark, tables_dir, as_of)
+    target = table_path or session.fresh_path(spark, "observations")
+    reports = run.full_run(
+        spark,
+        t.obs_responses(spark),
+        t.roster(spark),
+        target,
+        session.fresh_path(spark, "quarantine"),
+        instant,
+        history=t.observations(spark),
+    )
+    return run.run_summary(reports)
