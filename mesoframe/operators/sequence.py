@@ -4,22 +4,25 @@ A plain ``lag`` over ``Window.partitionBy(station)`` sends every row of a
 station to one task; one busy station can hold a large share of all rows.
 Instead the time line is cut into buckets (UTC dates):
 
-1. inside each (station, bucket) a window gives every row its predecessor;
-2. a small per-(station, bucket) aggregate keeps each bucket's last row;
-3. a window over that aggregate (one row per station and bucket) hands each
-   bucket the last row of the station's previous non-empty bucket, which is
-   the predecessor of the bucket's first row.
+1. an aggregate keeps the last row of every (station, bucket); partial
+   aggregation collapses rows map-side, so only a handful of rows per
+   partition and bucket are shuffled;
+2. a window over that small relation (one row per station and bucket) hands
+   each bucket's last row to the station's next non-empty bucket, as a
+   synthetic row that sorts before the bucket's own rows;
+3. real and synthetic rows are unioned and a window over (station, bucket)
+   gives every row its predecessor; synthetic rows are then dropped.
 
-The big relation is shuffled once, by (station, bucket), and the join in step
-3 reuses that partitioning, so a busy station is spread over as many tasks as
-it has buckets.  The result is identical to the single-window ``lag``.
+The big relation is shuffled once, by (station, bucket), so a busy station
+is spread over as many tasks as it has buckets, and no join back is needed.
+The result is identical to the single-window ``lag``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,33 +36,34 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prefix + v`` holding each value of the previous row of the key.
 
-    Rows are ordered by ``order`` (which must be unique within a key and agree
-    with ``bucket``: a later bucket never holds an earlier row).  The first row
-    of each key gets nulls.
+    Rows are ordered by ``order``, which must be unique within a key and
+    agree with ``bucket`` (a later bucket never holds an earlier row).  The
+    first row of each key gets nulls.
     """
     order = list(order)
     values = list(values)
-    inside = Window.partitionBy(key, bucket).orderBy(*order)
-    local = df.withColumn("_seq_rank", F.row_number().over(inside))
-    for v in values:
-        local = local.withColumn(f"_seq_lag_{v}", F.lag(v).over(inside))
+    carried = list(dict.fromkeys(order + values))
 
     last = df.groupBy(key, bucket).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_seq_last")
+        F.max_by(F.struct(*carried), F.struct(*order)).alias("_seq_row")
     )
-    across = Window.partitionBy(key).orderBy(bucket)
-    carried = last.select(
-        key, bucket, F.lag("_seq_last").over(across).alias("_seq_carry")
+    following = Window.partitionBy(key).orderBy(bucket)
+    handed = last.select(
+        key,
+        F.lead(bucket).over(following).alias(bucket),
+        "_seq_row",
+    ).filter(F.col(bucket).isNotNull())
+    synthetic = handed.select(
+        key,
+        bucket,
+        *[F.col("_seq_row")[c].alias(c) for c in carried],
+        F.lit(True).alias("_seq_synthetic"),
     )
 
-    joined = local.join(carried, [key, bucket], "left")
-    first = F.col("_seq_rank") == 1
-    out = joined
+    real = df.withColumn("_seq_synthetic", F.lit(False))
+    both = real.unionByName(synthetic, allowMissingColumns=True)
+    inside = Window.partitionBy(key, bucket).orderBy(*order)
+    out = both
     for v in values:
-        prev: Column = F.when(first, F.col("_seq_carry")[v]).otherwise(
-            F.col(f"_seq_lag_{v}")
-        )
-        out = out.withColumn(prefix + v, prev)
-    drop = ["_seq_rank", "_seq_carry"] + [f"_seq_lag_{v}" for v in values]
-    return out.drop(*drop)
-
+        out = out.withColumn(prefix + v, F.lag(v).over(inside))
+    return out.filter(~F.col("_seq_synthetic")).drop("_seq_synthetic")
