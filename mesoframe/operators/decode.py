@@ -183,10 +183,14 @@ def decode_responses(responses: DataFrame, missing: str = "zero") -> DataFrame:
 
 
 def feature_rows(decoded: DataFrame) -> DataFrame:
-    """Loadable feature rows of a decoded relation (may hold repeated copies)."""
+    """Loadable feature rows of a decoded relation (may hold repeated copies).
+
+    Rejected responses explode to one row with a null feature_pos, so the
+    filter needs no test of ``reason``; a predicate on ``reason`` would be
+    pushed below the parse with the parse inlined into it.
+    """
     return decoded.filter(
-        F.col("reason").isNull()
-        & F.col("feature_pos").isNotNull()
+        F.col("feature_pos").isNotNull()
         & F.col("has_timestamp")
         & F.col("observed_at").isNotNull()
     )

@@ -193,12 +193,16 @@ def _stored(spark: SparkSession, table_path: str, history: DataFrame | None) ->
 def write_observations(rows: DataFrame, table_path: str, mode: str = "append") -> None:
     """Write observation rows partitioned by obs_date.
 
-    Rows are clustered by (obs_date, station_id) first so each task writes few
-    date folders and a date's rows are spread over several files.
+    Rows are range-partitioned by (obs_date, station_id): each task writes a
+    contiguous slice, so it touches one or two date folders (few, large
+    files), while a busy date is still split over several tasks.  Sorting by
+    station and time inside each file keeps Parquet min/max statistics tight
+    for station and time predicates.
     """
     (
         rows.select(*OBSERVATION_COLUMNS)
-        .repartition("obs_date", "station_id")
+        .repartitionByRange("obs_date", "station_id")
+        .sortWithinPartitions("obs_date", "station_id", "observed_at")
         .write.mode(mode)
         .partitionBy("obs_date")
         .parquet(table_path)
@@ -247,10 +251,11 @@ def load_observations(
     counts_row = _counts(decoded, candidates).first()
     counts = counts_row.asDict() if counts_row is not None else {}
 
-    new_rows = stage(new_observations(batch, candidates), "new")
-    _ensure_table(spark, table_path)
     if counts.get("n_inserted", 0) > 0:
+        new_rows = stage(new_observations(batch, candidates), "new")
         write_observations(new_rows, table_path, "append")
+    else:
+        _ensure_table(spark, table_path)
     log.info("loaded %s into %s", counts, table_path)
     return LoadResult(table_path, quarantine_path, counts)
 

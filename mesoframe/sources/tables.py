@@ -38,14 +38,28 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return _read_parquet(spark, path, schemas.OBSERVATION_SCHEMA)
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread raw payload rows over the cluster before a CPU-heavy parse.
+
+    A large table scans as many partitions and is returned unchanged; a scan
+    that yields fewer partitions than the cluster has cores (a few large row
+    groups) is redistributed round-robin, so JSON decoding is not left to a
+    handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_obs_responses(spark: SparkSession, path: str) -> DataFrame:
     """Saved raw responses of the observation service."""
-    return _read_parquet(spark, path, schemas.OBS_RESPONSE_SCHEMA)
+    return spread_for_parsing(_read_parquet(spark, path, schemas.OBS_RESPONSE_SCHEMA))
 
 
 def read_catalog_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved raw pages of the station catalog service."""
-    return _read_parquet(spark, path, schemas.CATALOG_PAGE_SCHEMA)
+    return spread_for_parsing(_read_parquet(spark, path, schemas.CATALOG_PAGE_SCHEMA))
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
