@@ -196,14 +196,15 @@ def dedupe_first_wins(spark, tables_dir) -> DataFrame:
 def new_observations(spark, tables_dir) -> DataFrame:
     """First arrivals whose key is not stored yet."""
     t = _tables(spark, tables_dir)
-    batch = ingest.first_arrivals(t.obs_responses(spark))
-    return ingest.new_observations(batch, t.observations(spark))
+    return ingest.new_rows_for(t.obs_responses(spark), t.observations(spark), prune=True)
 
 
 def ignored_corrections(spark, tables_dir) -> DataFrame:
     """Resent readings that differ from the stored row of their key."""
     t = _tables(spark, tables_dir)
-    return ingest.ignored_corrections(t.obs_responses(spark), t.observations(spark))
+    return ingest.ignored_corrections(
+        t.obs_responses(spark), t.observations(spark), prune=True
+    )
 
 
 def roster_filter(spark, tables_dir) -> DataFrame:
@@ -221,7 +222,7 @@ def load_counts(spark, tables_dir) -> DataFrame:
     """Counts of loading roster stations' responses into the stored table."""
     t = _tables(spark, tables_dir)
     return ingest.load_counts(
-        t.obs_responses(spark), t.roster(spark), t.observations(spark)
+        t.obs_responses(spark), t.roster(spark), t.observations(spark), prune=True
     )
 
 
@@ -509,3 +510,22 @@ def full_run(spark, tables_dir, as_of=None, table_path=None) -> DataFrame:
         history=t.observations(spark),
     )
     return run.run_summary(reports)
+
+
+# --- further reports -------------------------------------------------------
+
+
+def out_of_range_readings(spark, tables_dir) -> DataFrame:
+    """Stored readings outside the plausible range of their measure."""
+    return monitoring.out_of_range_readings(_tables(spark, tables_dir).observations(spark))
+
+
+def catalog_stations_without_data(spark, tables_dir) -> DataFrame:
+    """Catalog stations that never reported a stored observation."""
+    t = _tables(spark, tables_dir)
+    return monitoring.catalog_stations_without_data(t.stations(spark), t.observations(spark))
+
+
+def delivery_delay(spark, tables_dir) -> DataFrame:
+    """Delay from observation to first delivery, per station."""
+    return ingest.delivery_delay(_tables(spark, tables_dir).obs_responses(spark))

@@ -93,10 +93,27 @@ def late_features(responses: DataFrame) -> DataFrame:
     )
 
 
-def ignored_corrections(responses: DataFrame, stored: DataFrame) -> DataFrame:
+def stored_for_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that can share a key with ``batch``: those of the
+    dates the batch covers (one small aggregate over the batch).  Pass a
+    staged batch, so it is not recomputed."""
+    first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
+    return stored_in_dates(stored, first, last)
+
+
+def ignored_corrections(
+    responses: DataFrame, stored: DataFrame, prune: bool = False
+) -> DataFrame:
     """Resent readings whose measures differ from the stored row of the same
-    key (null-safe), which insert-if-absent therefore ignores."""
+    key (null-safe), which insert-if-absent therefore ignores.
+
+    With ``prune`` the decoded rows are staged and only stored dates they
+    cover are read, which lets a table partitioned by obs_date skip the rest.
+    """
     rows = flatten_responses(responses, missing="null")
+    if prune:
+        rows = stage(rows, "resent")
+        stored = stored_for_batch(rows, stored)
     old = stored.select(
         "unique_key",
         F.col("temperature").alias("stored_temperature"),
@@ -122,13 +139,35 @@ def ignored_corrections(responses: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(responses: DataFrame, roster: DataFrame, stored: DataFrame) -> DataFrame:
-    """Counts of one load of ``responses`` into ``stored`` (one row)."""
+def load_counts(
+    responses: DataFrame, roster: DataFrame, stored: DataFrame, prune: bool = False
+) -> DataFrame:
+    """Counts of one load of ``responses`` into ``stored`` (one row).
+
+    With ``prune`` the decoded batch is staged and only the stored dates it
+    covers are read.
+    """
     ours = roster_filter(responses, roster)
     decoded = decode_responses(ours)
+    if prune:
+        decoded = stage(decoded, "decoded")
+        stored = stored_for_batch(lookback_rows(feature_rows(decoded)), stored)
     return _counts(decoded, stored)
 
 
+def new_rows_for(responses: DataFrame, stored: DataFrame, prune: bool = False) -> DataFrame:
+    """First arrivals of ``responses`` whose key is not stored yet.
+
+    With ``prune`` the first arrivals are staged and only the stored dates
+    they cover are read.
+    """
+    batch = first_arrivals(responses)
+    if prune:
+        batch = stage(batch, "batch")
+        stored = stored_for_batch(batch, stored)
+    return new_observations(batch, stored)
+
+
 def _counts(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Load counts from a decoded batch, as one global aggregate over a tagged
     union of per-response and per-key rows."""
@@ -174,6 +213,34 @@ def _counts(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delay(responses: DataFrame) -> DataFrame:
+    """How long readings take to arrive, per station.
+
+    For every natural key its first delivery (by response_seq, feature_pos)
+    is found among decoded in-window features; the delay is the whole seconds
+    from the observation instant to the fetch of that response.  Per station:
+    readings, shortest and longest delay.
+    """
+    decoded = decode_responses(responses)
+    rows = lookback_rows(feature_rows(decoded))
+    first = rows.groupBy("unique_key").agg(
+        F.min_by(
+            F.struct("station_id", "observed_at", "fetched_at"),
+            F.struct("response_seq", "feature_pos"),
+        ).alias("_first")
+    )
+    delay = F.floor(
+        (F.unix_micros("_first.fetched_at") - F.unix_micros("_first.observed_at"))
+        / F.lit(1_000_000)
+    ).cast("bigint")
+    per_key = first.select(F.col("_first.station_id").alias("station_id"), delay.alias("delay"))
+    return per_key.groupBy("station_id").agg(
+        F.count("*").alias("n_readings"),
+        F.min("delay").alias("min_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """Outcome of one load: where rows and rejects went, and the counts."""
@@ -354,7 +421,8 @@ def _decode_sql(missing: str) -> str:
     return rf"""
 resp AS (SELECT DISTINCT * FROM obs_responses),
 feat AS (
-    SELECT r.response_seq, r.station_id, r.request_start, u.pos - 1 AS feature_pos, u.f
+    SELECT r.response_seq, r.station_id, r.request_start, r.fetched_at,
+           u.pos - 1 AS feature_pos, u.f
     FROM resp r,
          unnest(CASE WHEN r.status = 200 AND json_valid(r.body)
                       AND json_type(r.body, '$.features') = 'ARRAY'
@@ -407,7 +475,7 @@ rows AS (
         {measure("relativeHumidity")} AS humidity,
         station_id || '_' || ts AS unique_key,
         CAST(timezone('UTC', observed_at) AS DATE) AS obs_date,
-        request_start
+        request_start, fetched_at
     FROM parsed WHERE observed_at IS NOT NULL
 )"""
 
@@ -537,3 +605,13 @@ SELECT station_id, count(DISTINCT response_seq) AS n_requests,
 FROM r
 WHERE station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL)
 GROUP BY station_id"""
+
+DELIVERY_DELAY_SQL = f"""WITH {_decode_sql('zero')},
+firsts AS (
+    SELECT * FROM rows WHERE observed_at >= request_start
+    QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY response_seq, feature_pos) = 1
+)
+SELECT station_id, count(*) AS n_readings,
+       min(CAST(floor((epoch_us(fetched_at) - epoch_us(observed_at)) / 1000000) AS BIGINT)) AS min_delay_seconds,
+       max(CAST(floor((epoch_us(fetched_at) - epoch_us(observed_at)) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM firsts GROUP BY station_id"""

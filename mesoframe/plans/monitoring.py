@@ -232,6 +232,47 @@ def busiest_stations(obs: DataFrame, k: int = 10) -> DataFrame:
 
 
 
+# Plausible ranges of stored measures (degC, km/h, percent); readings
+# outside them are reported, not changed.
+MEASURE_RANGES = {
+    "temperature": (-90.0, 60.0),
+    "wind_speed": (0.0, 410.0),
+    "humidity": (0.0, 100.0),
+}
+
+
+def out_of_range_readings(obs: DataFrame, ranges: dict | None = None) -> DataFrame:
+    """Stored readings outside the plausible range of their measure, one row
+    per (unique_key, measure)."""
+    ranges = ranges or MEASURE_RANGES
+    long = obs.unpivot(
+        ["unique_key", "station_id", "observed_at"],
+        list(ranges),
+        "measure",
+        "value",
+    )
+    bad = F.lit(False)
+    for measure, (low, high) in ranges.items():
+        bad = bad | (
+            (F.col("measure") == measure)
+            & ((F.col("value") < F.lit(low)) | (F.col("value") > F.lit(high)))
+        )
+    return long.filter(F.col("value").isNotNull() & bad).select(
+        "unique_key", "station_id", "observed_at", "measure", "value"
+    )
+
+
+def catalog_stations_without_data(stations: DataFrame, obs: DataFrame) -> DataFrame:
+    """Catalog stations with no stored observation (smallest catalog name).
+
+    The stored side is reduced to its distinct ids (combined map-side)
+    before the anti-join.
+    """
+    stored_ids = obs.select("station_id").distinct()
+    catalog = stations.groupBy("station_id").agg(F.min("station_name").alias("station_name"))
+    return catalog.join(stored_ids, "station_id", "left_anti")
+
+
 # --- reference SQL ---------------------------------------------------------
 # DuckDB formulations over views named like the tables; tests compare them.
 
@@ -307,3 +348,22 @@ OBSERVATIONS_WITH_ZONE_SQL = """
 WITH z AS (SELECT station_id, min(time_zone) AS time_zone FROM roster GROUP BY station_id)
 SELECT o.unique_key, o.station_id, z.time_zone, o.observed_at, o.obs_date
 FROM observations o LEFT JOIN z ON o.station_id = z.station_id"""
+
+OUT_OF_RANGE_READINGS_SQL = """
+WITH long AS (
+    SELECT unique_key, station_id, observed_at, 'temperature' AS measure, temperature AS value FROM observations
+    UNION ALL
+    SELECT unique_key, station_id, observed_at, 'wind_speed', wind_speed FROM observations
+    UNION ALL
+    SELECT unique_key, station_id, observed_at, 'humidity', humidity FROM observations
+)
+SELECT * FROM long
+WHERE value IS NOT NULL AND (
+    (measure = 'temperature' AND (value < -90 OR value > 60)) OR
+    (measure = 'wind_speed' AND (value < 0 OR value > 410)) OR
+    (measure = 'humidity' AND (value < 0 OR value > 100)))"""
+
+CATALOG_STATIONS_WITHOUT_DATA_SQL = """
+SELECT station_id, min(station_name) AS station_name FROM stations
+WHERE station_id NOT IN (SELECT station_id FROM observations)
+GROUP BY station_id"""

@@ -69,6 +69,9 @@ CASES = [
     (jobs.streaming_hourly_counts, streaming_aggregates.STREAMING_HOURLY_COUNTS_SQL, False),
     (jobs.streaming_reject_counts, streaming_ingest.STREAMING_REJECT_COUNTS_SQL, False),
     (jobs.streaming_ingest, streaming_ingest.STREAMING_INGEST_SQL, False),
+    (jobs.out_of_range_readings, monitoring.OUT_OF_RANGE_READINGS_SQL, False),
+    (jobs.catalog_stations_without_data, monitoring.CATALOG_STATIONS_WITHOUT_DATA_SQL, False),
+    (jobs.delivery_delay, ingest.DELIVERY_DELAY_SQL, False),
 ]
 
 
