@@ -31,7 +31,7 @@ def run_instant(spark: SparkSession, tables_dir: str) -> dt.datetime:
     """The run instant of a folder of tables: latest response fetch time,
     else latest stored observation, else the current time."""
     t = _tables(spark, tables_dir)
-    latest = t.obs_responses(spark).agg(F.max("fetched_at")).first()[0]
+    latest = t.obs_responses(spark, for_parsing=False).agg(F.max("fetched_at")).first()[0]
     if latest is None:
         latest = t.observations(spark).agg(F.max("observed_at")).first()[0]
     if latest is None:
@@ -210,7 +210,7 @@ def ignored_corrections(spark, tables_dir) -> DataFrame:
 def roster_filter(spark, tables_dir) -> DataFrame:
     """Raw responses of roster stations."""
     t = _tables(spark, tables_dir)
-    return ingest.roster_filter(t.obs_responses(spark), t.roster(spark))
+    return ingest.roster_filter(t.obs_responses(spark, for_parsing=False), t.roster(spark))
 
 
 def load_roster(spark, tables_dir) -> DataFrame:
@@ -229,11 +229,18 @@ def load_counts(spark, tables_dir) -> DataFrame:
 def unknown_station_requests(spark, tables_dir) -> DataFrame:
     """Requested ids that appear on no saved catalog line."""
     t = _tables(spark, tables_dir)
-    responses = t.obs_responses(spark).select("response_seq", "station_id", "status")
+    responses = t.obs_responses(spark, for_parsing=False).select(
+        "response_seq", "station_id", "status"
+    )
     unknown = responses.join(t.stations(spark).select("station_id"), "station_id", "left_anti")
-    return unknown.groupBy("station_id").agg(
-        F.count_distinct("response_seq").alias("n_requests"),
-        F.count_distinct(F.when(F.col("status") == 200, F.col("response_seq"))).alias("n_ok"),
+    # Repeated deliveries collapse per (id, response_seq) first; both counts
+    # are then plain aggregates.
+    per_request = unknown.groupBy("station_id", "response_seq").agg(
+        F.max((F.col("status") == 200).cast("int")).alias("ok")
+    )
+    return per_request.groupBy("station_id").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("ok") == 1).alias("n_ok"),
     )
 
 

@@ -174,15 +174,27 @@ def daily_range_by_measure(obs: DataFrame, measure: str = "temperature") -> Data
 
 
 def _daily_sums(obs: DataFrame) -> DataFrame:
-    """Per (station_id, obs_date): name, row count and exact sums/counts."""
-    return obs.groupBy("station_id", "obs_date").agg(
-        F.min("station_name").alias("station_name"),
+    """Per (station_id, obs_date): name, row count and exact sums/counts.
+
+    The name is part of the first grouping key, so raw rows are combined by
+    hash aggregation (fixed-width buffers); the smallest name is then taken
+    over the small per-(id, date, name) result.
+    """
+    per_name = obs.groupBy("station_id", "obs_date", "station_name").agg(
         F.count("*").alias("n_rows"),
         F.sum(cents(F.col("temperature"))).alias("t_sum"),
         F.count("temperature").alias("t_n"),
         F.sum(cents(F.col("humidity"))).alias("h_sum"),
         F.count("humidity").alias("h_n"),
     )
+    return per_name.groupBy("station_id", "obs_date").agg(
+        F.min("station_name").alias("station_name"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("t_sum").alias("t_sum"),
+        F.sum("t_n").alias("t_n"),
+        F.sum("h_sum").alias("h_sum"),
+        F.sum("h_n").alias("h_n"),
+    )
 
 
 def daily_means(obs: DataFrame) -> DataFrame:

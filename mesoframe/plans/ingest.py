@@ -70,8 +70,13 @@ def lookback_filter(responses: DataFrame, missing: str = "zero") -> DataFrame:
 
 
 def first_arrivals(responses: DataFrame, missing: str = "zero") -> DataFrame:
-    """One row per natural key over decoded, in-window features."""
-    return dedupe_first_wins(lookback_filter(responses, missing))
+    """One row per natural key over decoded, in-window features.
+
+    Repeated deliveries of a response need no separate pass: their rows are
+    identical, so the per-key minimum collapses them too.
+    """
+    rows = lookback_rows(feature_rows(decode_responses(responses, missing)))
+    return dedupe_first_wins(rows.select(*FEATURE_COLUMNS))
 
 
 def late_features(responses: DataFrame) -> DataFrame:

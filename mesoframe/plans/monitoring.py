@@ -75,8 +75,9 @@ def daily_completeness(obs: DataFrame) -> DataFrame:
     """Rows, hours covered, distinct instants and readings per measure for
     every station and UTC day with data.
 
-    Repeated instants are collapsed first, so the distinct counts need only
-    one distinct aggregate (hours) on the much smaller per-instant relation.
+    Repeated instants are collapsed first (distinct instants = groups), and
+    the hours of a UTC day are counted as set bits of a 24-bit mask, so both
+    levels are plain hash aggregations with map-side combining.
     """
     instants = obs.groupBy("station_id", "obs_date", "observed_at").agg(
         F.count("*").alias("n"),
@@ -84,9 +85,10 @@ def daily_completeness(obs: DataFrame) -> DataFrame:
         F.count("wind_speed").alias("nw"),
         F.count("humidity").alias("nh"),
     )
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("observed_at"))
     return instants.groupBy("station_id", "obs_date").agg(
         F.sum("n").alias("n_rows"),
-        F.count_distinct(F.hour("observed_at")).alias("n_hours"),
+        F.bit_count(F.bit_or(hour_bit)).cast("bigint").alias("n_hours"),
         F.count("*").alias("n_instants"),
         F.sum("nt").alias("n_temperature"),
         F.sum("nw").alias("n_wind_speed"),

@@ -52,9 +52,11 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_obs_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Saved raw responses of the observation service."""
-    return spread_for_parsing(_read_parquet(spark, path, schemas.OBS_RESPONSE_SCHEMA))
+def read_obs_responses(spark: SparkSession, path: str, for_parsing: bool = True) -> DataFrame:
+    """Saved raw responses of the observation service (spread over the
+    cluster when the bodies are going to be parsed)."""
+    df = _read_parquet(spark, path, schemas.OBS_RESPONSE_SCHEMA)
+    return spread_for_parsing(df) if for_parsing else df
 
 
 def read_catalog_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -103,8 +105,8 @@ class Tables:
     def observations(self, spark: SparkSession) -> DataFrame:
         return read_observations(spark, self.path("observations"))
 
-    def obs_responses(self, spark: SparkSession) -> DataFrame:
-        return read_obs_responses(spark, self.path("obs_responses"))
+    def obs_responses(self, spark: SparkSession, for_parsing: bool = True) -> DataFrame:
+        return read_obs_responses(spark, self.path("obs_responses"), for_parsing)
 
     def catalog_pages(self, spark: SparkSession) -> DataFrame:
         return read_catalog_pages(spark, self.path("catalog_pages"))
