@@ -320,11 +320,9 @@ def load_observations(
     first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
 
     candidates = stored_in_dates(_stored(spark, table_path, history), first, last)
-    counts_row = _counts(decoded, candidates).first()
-    counts = counts_row.asDict() if counts_row is not None else {}
-
-    if counts.get("n_inserted", 0) > 0:
-        new_rows = stage(new_observations(batch, candidates), "new")
+    new_rows = stage(new_observations(batch, candidates), "new")
+    counts = _staged_counts(decoded, batch, new_rows)
+    if counts["n_inserted"] > 0:
         write_observations(new_rows, table_path, "append")
     else:
         _ensure_table(spark, table_path)
@@ -332,6 +330,34 @@ def load_observations(
     return LoadResult(table_path, quarantine_path, counts)
 
 
+def _staged_counts(decoded: DataFrame, batch: DataFrame, new_rows: DataFrame) -> dict:
+    """Load counts from the staged steps of a load, without another join:
+    keys in the batch that are not new were already stored."""
+    responses = (
+        decoded.groupBy("response_seq")
+        .agg(F.max(F.col("reason").isNotNull().cast("int")).alias("rejected"))
+        .agg(F.count("*"), F.coalesce(F.sum("rejected"), F.lit(0)))
+        .first()
+    )
+    # Repeated deliveries repeat (response_seq, feature_pos): count pairs once.
+    n_rows = (
+        lookback_rows(feature_rows(decoded))
+        .select("response_seq", "feature_pos")
+        .distinct()
+        .count()
+    )
+    n_keys = batch.count()
+    n_inserted = new_rows.count()
+    return {
+        "n_responses": int(responses[0]),
+        "n_rejected_responses": int(responses[1]),
+        "n_rows": n_rows,
+        "n_batch_duplicates": n_rows - n_keys,
+        "n_already_stored": n_keys - n_inserted,
+        "n_inserted": n_inserted,
+    }
+
+
 def rebuild_observations(
     spark: SparkSession,
     responses: DataFrame,
