@@ -36,7 +36,7 @@ from mesoframe.operators.dedupe import (
     new_observations,
     stored_in_dates,
 )
-from mesoframe.operators.stage import stage
+from mesoframe.operators.stage import StagingArea, stage
 from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, STATION_COLUMNS
 from mesoframe.sources.tables import read_observations
 from mesoframe.session import path_exists
@@ -309,23 +309,24 @@ def load_observations(
     the load counts.
     """
     ours = responses if roster is None else roster_filter(responses, roster)
-    decoded = stage(decode_responses(ours, missing), "decoded")
-
-    reject_rows(decoded).dropDuplicates(["response_seq", "feature_pos"]).write.mode(
-        "overwrite" if replace_rejects else "append"
-    ).parquet(quarantine_path)
-
-    in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
-    batch = stage(dedupe_first_wins(in_window), "batch")
-    first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
-
-    candidates = stored_in_dates(_stored(spark, table_path, history), first, last)
-    new_rows = stage(new_observations(batch, candidates), "new")
-    counts = _staged_counts(decoded, batch, new_rows)
-    if counts["n_inserted"] > 0:
-        write_observations(new_rows, table_path, "append")
-    else:
-        _ensure_table(spark, table_path)
+    with StagingArea(spark, "load") as area:
+        decoded = area.stage(decode_responses(ours, missing), "decoded")
+
+        reject_rows(decoded).dropDuplicates(["response_seq", "feature_pos"]).write.mode(
+            "overwrite" if replace_rejects else "append"
+        ).parquet(quarantine_path)
+
+        in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
+        batch = area.stage(dedupe_first_wins(in_window), "batch")
+        first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
+
+        candidates = stored_in_dates(_stored(spark, table_path, history), first, last)
+        new_rows = area.stage(new_observations(batch, candidates), "new")
+        counts = _staged_counts(decoded, batch, new_rows)
+        if counts["n_inserted"] > 0:
+            write_observations(new_rows, table_path, "append")
+        else:
+            _ensure_table(spark, table_path)
     log.info("loaded %s into %s", counts, table_path)
     return LoadResult(table_path, quarantine_path, counts)
 
@@ -367,19 +368,21 @@ def rebuild_observations(
 ) -> LoadResult:
     """Rebuild the whole table from every saved response (all stations),
     overwriting it: the first arrival of every in-window key."""
-    decoded = stage(decode_responses(responses, missing), "decoded")
-    reject_rows(decoded).dropDuplicates(["response_seq", "feature_pos"]).write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
-    in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
-    rows = stage(dedupe_first_wins(in_window), "rebuilt")
-    # Static overwrite: partitions absent from the rebuild are removed too.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        write_observations(rows, table_path, "overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    return LoadResult(table_path, quarantine_path, {"n_rows": rows.count()})
+    with StagingArea(spark, "rebuild") as area:
+        decoded = area.stage(decode_responses(responses, missing), "decoded")
+        reject_rows(decoded).dropDuplicates(["response_seq", "feature_pos"]).write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
+        in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
+        rows = area.stage(dedupe_first_wins(in_window), "rebuilt")
+        n_rows = rows.count()
+        # Static overwrite: partitions absent from the rebuild are removed too.
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        try:
+            write_observations(rows, table_path, "overwrite")
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return LoadResult(table_path, quarantine_path, {"n_rows": n_rows})
 
 
 def backfill_in_batches(

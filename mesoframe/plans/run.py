@@ -56,3 +56,39 @@ def run_summary(reports: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def fetch_and_ingest(
+    spark: SparkSession,
+    roster: DataFrame,
+    as_of,
+    base_url: str,
+    transport,
+    responses_path: str,
+    table_path: str,
+    quarantine_path: str,
+    missing: str = "zero",
+    history: DataFrame | None = None,
+    concurrency: int = 8,
+) -> ingest.LoadResult:
+    """Request every roster station's observations, save the raw responses,
+    then load this run's responses idempotently.
+
+    Responses are appended to ``responses_path`` with sequence numbers after
+    the ones already saved; the load reads them back from there, so a failed
+    load is retried from the saved responses without fetching again.
+    """
+    from mesoframe.plans.stations import station_requests
+    from mesoframe.sources import http
+    from mesoframe.sources.tables import read_obs_responses
+
+    saved_before = read_obs_responses(spark, responses_path, for_parsing=False)
+    last_seq = saved_before.agg(F.max("response_seq")).first()[0]
+    first_seq = (last_seq or 0) + 1
+    requests = station_requests(roster, as_of, base_url)
+    fetched = http.fetch(requests, transport, concurrency)
+    saved = http.save_responses(spark, fetched, responses_path, first_seq)
+    this_run = saved.filter(F.col("response_seq") >= first_seq)
+    return ingest.load_observations(
+        spark, this_run, roster, table_path, quarantine_path, missing, history
+    )
