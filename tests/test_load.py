@@ -142,3 +142,30 @@ def test_streaming_with_restart_equals_batch(spark, tmp_path):
 def test_missing_table_reads_as_empty(spark, missing):
     path = session.fresh_path(spark, "nothing")
     assert read_observations(spark, path).count() == 0
+
+
+def test_rerun_after_partial_append_converges(spark):
+    responses = _responses(spark)
+    clean = session.fresh_path(spark, "t")
+    _load(spark, responses, clean)
+
+    # A failed run that appended only part of its new rows before stopping.
+    table = session.fresh_path(spark, "t")
+    batch = ingest.first_arrivals(ingest.roster_filter(responses, _roster(spark)))
+    part = batch.filter(F.col("station_id") == "S1")
+    ingest.write_observations(part, table, "overwrite")
+    _load(spark, responses, table)
+    assert _table(spark, table) == _table(spark, clean)
+
+
+def test_missing_roster_reads_as_empty_with_a_warning(spark):
+    from mesoframe.sources.tables import read_roster
+
+    with pytest.warns(UserWarning, match="roster not found"):
+        roster = read_roster(spark, session.fresh_path(spark, "no-roster"))
+    assert roster.count() == 0
+    table = session.fresh_path(spark, "t")
+    result = ingest.load_observations(
+        spark, _responses(spark), roster, table, session.fresh_path(spark, "q")
+    )
+    assert result.counts["n_inserted"] == 0 and read_observations(spark, table).count() == 0
