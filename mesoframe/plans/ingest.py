@@ -430,7 +430,7 @@ def backfill_in_batches(
     return results
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- equivalent SQL --------------------------------------------------------
 # DuckDB formulations with its JSON functions, over views named like the
 # tables.  Tests compare the Spark jobs with them.
 

@@ -275,7 +275,7 @@ def catalog_stations_without_data(stations: DataFrame, obs: DataFrame) -> DataFr
     return catalog.join(stored_ids, "station_id", "left_anti")
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- equivalent SQL --------------------------------------------------------
 # DuckDB formulations over views named like the tables; tests compare them.
 
 _RUN = """run AS (

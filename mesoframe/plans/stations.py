@@ -121,7 +121,7 @@ def catalog_changes(stations: DataFrame, pages: DataFrame) -> DataFrame:
     ).filter(F.col("change").isNotNull())
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- equivalent SQL --------------------------------------------------------
 # DuckDB formulations over views named like the tables; tests compare them.
 
 DEFAULT_BASE_URL = "https://obs.invalid"

@@ -39,7 +39,7 @@ def station_counts(obs: DataFrame) -> DataFrame:
     return obs.groupBy("station_id").agg(F.count("*").alias("n_observations"))
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- equivalent SQL --------------------------------------------------------
 # DuckDB formulations over views named like the tables; tests compare them.
 
 RECENT_MEAN_TEMPERATURE_SQL = """

@@ -65,7 +65,7 @@ def run_aggregate(name: str, stream: DataFrame, checkpoint: str, log_path: str)
     return aggregate_to_completion(build(stream), keys, checkpoint, log_path)
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- equivalent SQL --------------------------------------------------------
 # Once the whole table has streamed, each running aggregate equals a batch
 # aggregate; these DuckDB formulations state it.
 

@@ -81,7 +81,7 @@ def reject_counts_stream(
     return counts.groupBy("reason").agg(F.sum("n_rejects").cast("bigint").alias("n_rejects"))
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- equivalent SQL --------------------------------------------------------
 # Final results equal the batch load and the batch reject report.
 
 

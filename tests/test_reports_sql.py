@@ -14,7 +14,7 @@ from mesoframe.streaming import ingest as streaming_ingest
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-# (job, reference SQL, ordered result)
+# (job, equivalent SQL, ordered result)
 CASES = [
     (jobs.weekly_mean_temperature, analytics.WEEKLY_MEAN_TEMPERATURE_SQL, False),
     (jobs.weekly_mean_temperature_by_id, analytics.WEEKLY_MEAN_TEMPERATURE_BY_ID_SQL, False),
