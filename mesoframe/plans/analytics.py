@@ -299,7 +299,7 @@ WIND_CHANGES_SQL = f"""
 WITH {RUN_INSTANT_CTE},
 kept AS (
     SELECT o.* FROM observations o, run
-    WHERE o.observed_at >= run.as_of - INTERVAL 7 DAY AND o.wind_speed IS NOT NULL
+    WHERE o.observed_at >= run.as_of - INTERVAL 168 HOUR AND o.wind_speed IS NOT NULL
 )
 SELECT unique_key, station_id, observed_at, wind_speed,
        abs(CAST(round(wind_speed * 100) AS BIGINT) - lag(CAST(round(wind_speed * 100) AS BIGINT))
@@ -314,7 +314,7 @@ MAX_WIND_CHANGE_SQL = f"""
 WITH {RUN_INSTANT_CTE},
 kept AS (
     SELECT o.* FROM observations o, run
-    WHERE o.observed_at >= run.as_of - INTERVAL 7 DAY AND o.wind_speed IS NOT NULL
+    WHERE o.observed_at >= run.as_of - INTERVAL 168 HOUR AND o.wind_speed IS NOT NULL
 ),
 changes AS (
     SELECT station_id,
@@ -331,7 +331,7 @@ MAX_CHANGE_BY_MEASURE_SQL = f"""
 WITH {RUN_INSTANT_CTE},
 kept AS (
     SELECT o.* FROM observations o, run
-    WHERE o.observed_at >= run.as_of - INTERVAL 7 DAY AND o.temperature IS NOT NULL
+    WHERE o.observed_at >= run.as_of - INTERVAL 168 HOUR AND o.temperature IS NOT NULL
 ),
 changes AS (
     SELECT station_id,

@@ -307,7 +307,7 @@ GROUP BY ids.station_id"""
 
 DAILY_COMPLETENESS_SQL = """
 SELECT station_id, obs_date, count(*) AS n_rows,
-       count(DISTINCT date_trunc('hour', observed_at)) AS n_hours,
+       count(DISTINCT floor(epoch(observed_at) / 3600)) AS n_hours,
        count(DISTINCT observed_at) AS n_instants,
        count(temperature) AS n_temperature, count(wind_speed) AS n_wind_speed,
        count(humidity) AS n_humidity

@@ -169,7 +169,7 @@ STATION_REQUESTS_SQL = f"""
 WITH run AS (
     SELECT date_trunc('second', coalesce(
         (SELECT max(fetched_at) FROM obs_responses),
-        (SELECT max(observed_at) FROM observations)) - INTERVAL 21 DAY) AS start
+        (SELECT max(observed_at) FROM observations)) - INTERVAL 504 HOUR) AS start
 )
 SELECT station_id, start,
        '{DEFAULT_BASE_URL}/stations/' || station_id || '/observations?start='

@@ -81,6 +81,6 @@ SELECT obs_date, station_name, min(humidity) AS min_humidity, max(humidity) AS m
 FROM observations WHERE humidity IS NOT NULL GROUP BY obs_date, station_name"""
 
 STREAMING_HOURLY_COUNTS_SQL = """
-SELECT station_id, date_trunc('hour', observed_at) AS window_start,
+SELECT station_id, to_timestamp(floor(epoch(observed_at) / 3600) * 3600) AS window_start,
        count(*) AS n_observations, count(temperature) AS n_temperature
-FROM observations GROUP BY station_id, date_trunc('hour', observed_at)"""
+FROM observations GROUP BY station_id, floor(epoch(observed_at) / 3600)"""

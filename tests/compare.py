@@ -11,9 +11,11 @@ import duckdb
 TABLES = ("observations", "obs_responses", "roster", "stations", "catalog_pages")
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(
+    tables_dir: str, sql: str, time_zone: str = "UTC"
+) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
@@ -54,8 +56,10 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
-    cols, expected = duckdb_rows(tables_dir, sql)
+def assert_same(
+    df, tables_dir: str, sql: str, ordered: bool = False, time_zone: str = "UTC"
+) -> None:
+    cols, expected = duckdb_rows(tables_dir, sql, time_zone)
     assert list(df.columns) == cols, (df.columns, cols)
     got = normalize(spark_rows(df), ordered)
     want = normalize(expected, ordered)

@@ -91,3 +91,14 @@ def test_report_matches_sql(spark, folder_name, job, sql, ordered):
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} not present")
     assert_same(job(spark, folder), folder, sql, ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_sql_does_not_depend_on_the_session_zone(spark, job, sql, ordered):
+    """The SQL states results in UTC whatever the DuckDB session zone is."""
+    folder = os.path.join(data_root(), "sf0.01")
+    from tests.compare import duckdb_rows, normalize
+
+    _, utc = duckdb_rows(folder, sql, "UTC")
+    _, other = duckdb_rows(folder, sql, "America/New_York")
+    assert normalize(utc, ordered) == normalize(other, ordered)
