@@ -18,8 +18,11 @@ ISO_INSTANT_PATTERN = (
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text to a timestamp; anything else (or an impossible
-    calendar value) gives null."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
+    calendar value) gives null.  Text without an offset is taken as UTC."""
+    with_offset = F.when(text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), text).otherwise(
+        F.concat(text, F.lit("Z"))
+    )
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(with_offset))
 
 
 def as_of_instant(as_of: str | dt.datetime) -> dt.datetime:
@@ -37,9 +40,20 @@ def as_of_instant(as_of: str | dt.datetime) -> dt.datetime:
 
 
 def instant_literal(as_of: str | dt.datetime) -> Column:
-    """The run instant as a timestamp literal (folded by the optimizer)."""
+    """The run instant as a timestamp literal (folded by the optimizer); the
+    text carries its offset, so the session time zone does not matter."""
     value = as_of_instant(as_of)
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).cast("timestamp")
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """UTC hour of day (0-23) of an instant, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3600)), F.lit(24)).cast("int")
 
 
 def previous_week(as_of: str | dt.datetime) -> tuple[dt.date, dt.date]:
@@ -50,5 +64,7 @@ def previous_week(as_of: str | dt.datetime) -> tuple[dt.date, dt.date]:
 
 
 def utc_text(ts: Column) -> Column:
-    """Format a timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Format a timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC (shifted from
+    the session zone, in which ``date_format`` renders)."""
+    shifted = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss'Z'")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from mesoframe.functions.numeric import ingest_round
 from mesoframe.functions.text import natural_key
-from mesoframe.functions.time import iso_instant
+from mesoframe.functions.time import iso_instant, utc_date
 from mesoframe.schemas import FEATURE_COLUMNS, OBS_BODY_DDL
 
 # JSON measure keys of a feature's properties and the stored column names.
@@ -178,7 +178,7 @@ def decode_responses(responses: DataFrame, missing: str = "zero") -> DataFrame:
         measures["wind_speed"].alias("wind_speed"),
         measures["humidity"].alias("humidity"),
         natural_key(F.col("station_id"), ts).alias("unique_key"),
-        F.to_date(observed_at).alias("obs_date"),
+        utc_date(observed_at).alias("obs_date"),
     )
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mesoframe.functions.time import as_of_instant, instant_literal
+from mesoframe.functions.time import as_of_instant, instant_literal, utc_hour
 from mesoframe.operators.sequence import with_previous
 
 
@@ -85,7 +85,7 @@ def daily_completeness(obs: DataFrame) -> DataFrame:
         F.count("wind_speed").alias("nw"),
         F.count("humidity").alias("nh"),
     )
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("observed_at"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), utc_hour(F.col("observed_at")))
     return instants.groupBy("station_id", "obs_date").agg(
         F.sum("n").alias("n_rows"),
         F.bit_count(F.bit_or(hour_bit)).cast("bigint").alias("n_hours"),
