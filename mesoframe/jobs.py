@@ -536,3 +536,8 @@ def catalog_stations_without_data(spark, tables_dir) -> DataFrame:
 def delivery_delay(spark, tables_dir) -> DataFrame:
     """Delay from observation to first delivery, per station."""
     return ingest.delivery_delay(_tables(spark, tables_dir).obs_responses(spark))
+
+
+def station_daily_summary(spark, tables_dir) -> DataFrame:
+    """Daily mean, minimum and maximum of every measure per station."""
+    return analytics.station_daily_summary(_tables(spark, tables_dir).observations(spark))

@@ -210,6 +210,43 @@ def daily_means(obs: DataFrame) -> DataFrame:
     )
 
 
+def station_daily_summary(obs: DataFrame) -> DataFrame:
+    """Per station id and UTC date: the smallest name, row count, and the
+    exact mean, minimum and maximum of every measure (null when a measure has
+    no value that day).
+
+    Raw rows are combined by hash aggregation keyed by (id, date, name); the
+    second level, over that small result, merges names.
+    """
+    parts = [F.count("*").alias("n_rows")]
+    for m in MEASURES:
+        parts += [
+            F.sum(cents(F.col(m))).alias(f"{m}_sum"),
+            F.count(m).alias(f"{m}_n"),
+            F.min(m).alias(f"{m}_min"),
+            F.max(m).alias(f"{m}_max"),
+        ]
+    per_name = obs.groupBy("station_id", "obs_date", "station_name").agg(*parts)
+    merged = [F.min("station_name").alias("station_name"), F.sum("n_rows").alias("n_rows")]
+    for m in MEASURES:
+        merged += [
+            F.sum(f"{m}_sum").alias(f"{m}_sum"),
+            F.sum(f"{m}_n").alias(f"{m}_n"),
+            F.min(f"{m}_min").alias(f"min_{m}"),
+            F.max(f"{m}_max").alias(f"max_{m}"),
+        ]
+    daily = per_name.groupBy("station_id", "obs_date").agg(*merged)
+    out = ["station_id", "obs_date", "station_name", "n_rows"]
+    cols = [F.col(c) for c in out]
+    for m in MEASURES:
+        cols += [
+            ratio_half_away(F.col(f"{m}_sum"), F.col(f"{m}_n")).alias(f"mean_{m}"),
+            F.col(f"min_{m}"),
+            F.col(f"max_{m}"),
+        ]
+    return daily.select(*cols)
+
+
 def _mean_change(s: str, n: str, w: Window) -> Column:
     """Exact difference of consecutive means, rounded half away from zero."""
     prev_s, prev_n = F.lag(s).over(w), F.lag(n).over(w)
@@ -404,3 +441,14 @@ DAILY_CHANGE_TOP10_SQL = _DAILY_CHANGE_BODY + """
 )
 SELECT * FROM top WHERE temperature_change IS NOT NULL
 """
+
+STATION_DAILY_SUMMARY_SQL = f"""
+SELECT station_id, obs_date, min(station_name) AS station_name, count(*) AS n_rows,
+       {EXACT_MEAN_SQL.format(x="temperature")} AS mean_temperature,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       {EXACT_MEAN_SQL.format(x="wind_speed")} AS mean_wind_speed,
+       min(wind_speed) AS min_wind_speed, max(wind_speed) AS max_wind_speed,
+       {EXACT_MEAN_SQL.format(x="humidity")} AS mean_humidity,
+       min(humidity) AS min_humidity, max(humidity) AS max_humidity
+FROM observations GROUP BY station_id, obs_date
+"""

@@ -37,7 +37,12 @@ from mesoframe.operators.dedupe import (
     stored_in_dates,
 )
 from mesoframe.operators.stage import StagingArea, stage
-from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, STATION_COLUMNS
+from mesoframe.schemas import (
+    FEATURE_COLUMNS,
+    LOAD_COUNT_SCHEMA,
+    OBSERVATION_COLUMNS,
+    STATION_COLUMNS,
+)
 from mesoframe.sources.tables import read_observations
 from mesoframe.session import path_exists
 
@@ -149,15 +154,22 @@ def load_counts(
 ) -> DataFrame:
     """Counts of one load of ``responses`` into ``stored`` (one row).
 
-    With ``prune`` the decoded batch is staged and only the stored dates it
-    covers are read.
+    With ``prune`` the load's steps run as in :func:`load_observations`
+    (staged, reading only the stored dates the batch covers) without the
+    final append, and the counts come from the staged steps.
     """
     ours = roster_filter(responses, roster)
-    decoded = decode_responses(ours)
-    if prune:
-        decoded = stage(decoded, "decoded")
-        stored = stored_for_batch(lookback_rows(feature_rows(decoded)), stored)
-    return _counts(decoded, stored)
+    if not prune:
+        return _counts(decode_responses(ours), stored)
+    spark = responses.sparkSession
+    with StagingArea(spark, "counts") as area:
+        decoded = area.stage(decode_responses(ours), "decoded")
+        in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
+        batch = area.stage(dedupe_first_wins(in_window), "batch")
+        candidates = stored_for_batch(batch, stored)
+        new_rows = area.stage(new_observations(batch, candidates), "new")
+        counts = _staged_counts(decoded, batch, new_rows)
+    return spark.createDataFrame([counts], LOAD_COUNT_SCHEMA)
 
 
 def new_rows_for(responses: DataFrame, stored: DataFrame, prune: bool = False) -> DataFrame:

@@ -72,6 +72,7 @@ CASES = [
     (jobs.out_of_range_readings, monitoring.OUT_OF_RANGE_READINGS_SQL, False),
     (jobs.catalog_stations_without_data, monitoring.CATALOG_STATIONS_WITHOUT_DATA_SQL, False),
     (jobs.delivery_delay, ingest.DELIVERY_DELAY_SQL, False),
+    (jobs.station_daily_summary, analytics.STATION_DAILY_SUMMARY_SQL, False),
 ]
 
 
