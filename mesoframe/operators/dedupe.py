@@ -43,3 +43,14 @@ def stored_in_dates(stored: DataFrame, first, last) -> DataFrame:
     if first is None:
         return stored.limit(0)
     return stored.filter(F.col("obs_date").between(F.lit(first), F.lit(last)))
+
+
+def stored_of_stations(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows of the stations a batch holds.
+
+    A key begins with its station id, so rows of other stations cannot share
+    a key with the batch.  The batch's distinct ids are few (one per
+    station), so the semi-join is broadcast and filters the stored side
+    before any shuffle, which matters when a load covers a small roster.
+    """
+    return stored.join(batch.select("station_id").distinct(), "station_id", "left_semi")

@@ -35,6 +35,7 @@ from mesoframe.operators.dedupe import (
     dedupe_first_wins,
     new_observations,
     stored_in_dates,
+    stored_of_stations,
 )
 from mesoframe.operators.stage import StagingArea, stage
 from mesoframe.schemas import (
@@ -108,7 +109,7 @@ def stored_for_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     dates the batch covers (one small aggregate over the batch).  Pass a
     staged batch, so it is not recomputed."""
     first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
-    return stored_in_dates(stored, first, last)
+    return stored_of_stations(stored_in_dates(stored, first, last), batch)
 
 
 def ignored_corrections(
@@ -332,7 +333,9 @@ def load_observations(
         batch = area.stage(dedupe_first_wins(in_window), "batch")
         first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
 
-        candidates = stored_in_dates(_stored(spark, table_path, history), first, last)
+        candidates = stored_of_stations(
+            stored_in_dates(_stored(spark, table_path, history), first, last), batch
+        )
         new_rows = area.stage(new_observations(batch, candidates), "new")
         counts = _staged_counts(decoded, batch, new_rows)
         if counts["n_inserted"] > 0:
