@@ -349,24 +349,34 @@ def load_observations(
 def _staged_counts(decoded: DataFrame, batch: DataFrame, new_rows: DataFrame) -> dict:
     """Load counts from the staged steps of a load, without another join:
     keys in the batch that are not new were already stored."""
-    responses = (
-        decoded.groupBy("response_seq")
-        .agg(F.max(F.col("reason").isNotNull().cast("int")).alias("rejected"))
-        .agg(F.count("*"), F.coalesce(F.sum("rejected"), F.lit(0)))
-        .first()
+    loadable = (
+        F.col("feature_pos").isNotNull()
+        & F.col("has_timestamp")
+        & F.col("observed_at").isNotNull()
+        & (F.col("observed_at") >= F.col("request_start"))
     )
-    # Repeated deliveries repeat (response_seq, feature_pos): count pairs once.
-    n_rows = (
-        lookback_rows(feature_rows(decoded))
-        .select("response_seq", "feature_pos")
-        .distinct()
+    # Repeated deliveries repeat (response_seq, feature_pos): count them once.
+    per_batch = decoded.agg(
+        F.count_distinct("response_seq"),
+        F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("response_seq"))),
+        F.count_distinct(
+            F.when(loadable, F.struct("response_seq", "feature_pos"))
+        ),
+    ).first()
+    sizes = (
+        batch.select(F.lit("batch").alias("part"))
+        .unionByName(new_rows.select(F.lit("new").alias("part")))
+        .groupBy("part")
         .count()
+        .collect()
     )
-    n_keys = batch.count()
-    n_inserted = new_rows.count()
+    size = {r["part"]: r["count"] for r in sizes}
+    n_rows = int(per_batch[2])
+    n_keys = size.get("batch", 0)
+    n_inserted = size.get("new", 0)
     return {
-        "n_responses": int(responses[0]),
-        "n_rejected_responses": int(responses[1]),
+        "n_responses": int(per_batch[0]),
+        "n_rejected_responses": int(per_batch[1]),
         "n_rows": n_rows,
         "n_batch_duplicates": n_rows - n_keys,
         "n_already_stored": n_keys - n_inserted,
