@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mesoframe import session
-from mesoframe.operators import decode
-from mesoframe.operators import catalog
+from mesoframe.operators import catalog, decode
 from mesoframe.plans import analytics, ingest, monitoring, stations, validation
 from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, REJECT_SCHEMA
 from mesoframe.sources.tables import Tables, read_observations
@@ -36,9 +35,8 @@ def run_instant(spark: SparkSession, tables_dir: str) -> dt.datetime:
         latest = t.observations(spark).agg(F.max("observed_at")).first()[0]
     if latest is None:
         return dt.datetime.now(dt.timezone.utc)
-    if latest.tzinfo is None:
-        # Spark returns naive datetimes in the driver's local zone.
-        latest = latest.astimezone(dt.timezone.utc)
+    # Collected timestamps are naive datetimes in the local zone of this
+    # process; astimezone reads them as such.
     return latest.astimezone(dt.timezone.utc)
 
 
