@@ -539,3 +539,15 @@ def delivery_delay(spark, tables_dir) -> DataFrame:
 def station_daily_summary(spark, tables_dir) -> DataFrame:
     """Daily mean, minimum and maximum of every measure per station."""
     return analytics.station_daily_summary(_tables(spark, tables_dir).observations(spark))
+
+
+def daily_rollup(spark, tables_dir, path=None) -> DataFrame:
+    """Build the daily rollup of the stored table, write it partitioned by
+    obs_date and return it as read back."""
+    from mesoframe.plans import rollup
+
+    target = path or session.fresh_path(spark, "rollup")
+    obs = _tables(spark, tables_dir).observations(spark)
+    rollup.write_rollup(rollup.daily_rollup(obs), target)
+    rolled = rollup.read_rollup(spark, target)
+    return rolled.select(*rollup.daily_rollup(obs).columns)

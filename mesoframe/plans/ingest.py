@@ -311,6 +311,7 @@ def load_observations(
     missing: str = "zero",
     history: DataFrame | None = None,
     replace_rejects: bool = False,
+    rollup_path: str | None = None,
 ) -> LoadResult:
     """Load raw responses into the observation table at ``table_path``.
 
@@ -318,8 +319,9 @@ def load_observations(
     stored outside ``table_path`` that count as already stored (for example a
     read-only archive the table extends).  Rejects are appended to
     ``quarantine_path``, or replace its content when ``replace_rejects`` is
-    set (a per-batch quarantine folder written again on a replay).  Returns
-    the load counts.
+    set (a per-batch quarantine folder written again on a replay).  With
+    ``rollup_path`` the daily rollup of the table is refreshed for the dates
+    that received rows.  Returns the load counts.
     """
     ours = responses if roster is None else roster_filter(responses, roster)
     with StagingArea(spark, "load") as area:
@@ -340,6 +342,11 @@ def load_observations(
         counts = _staged_counts(decoded, batch, new_rows)
         if counts["n_inserted"] > 0:
             write_observations(new_rows, table_path, "append")
+            if rollup_path:
+                from mesoframe.plans.rollup import refresh_rollup
+
+                lo, hi = new_rows.agg(F.min("obs_date"), F.max("obs_date")).first()
+                refresh_rollup(_stored(spark, table_path, history), rollup_path, lo, hi)
         else:
             _ensure_table(spark, table_path)
     log.info("loaded %s into %s", counts, table_path)

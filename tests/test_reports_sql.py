@@ -8,7 +8,7 @@ import os
 import pytest
 
 from mesoframe import jobs
-from mesoframe.plans import analytics, ingest, monitoring, stations, validation
+from mesoframe.plans import analytics, ingest, monitoring, rollup, stations, validation
 from mesoframe.streaming import aggregates as streaming_aggregates
 from mesoframe.streaming import ingest as streaming_ingest
 from tests.compare import assert_same
@@ -73,6 +73,7 @@ CASES = [
     (jobs.catalog_stations_without_data, monitoring.CATALOG_STATIONS_WITHOUT_DATA_SQL, False),
     (jobs.delivery_delay, ingest.DELIVERY_DELAY_SQL, False),
     (jobs.station_daily_summary, analytics.STATION_DAILY_SUMMARY_SQL, False),
+    (jobs.daily_rollup, rollup.DAILY_ROLLUP_SQL, False),
 ]
 
 
