@@ -27,9 +27,12 @@ def ingest_stream(
     checkpoint: str,
     missing: str = "zero",
     history: DataFrame | None = None,
+    rollup_path: str | None = None,
 ) -> None:
     """Load a stream of raw responses into ``table_path`` micro-batch by
-    micro-batch; rejects of batch N go to ``quarantine_path/batch_id=N``."""
+    micro-batch; rejects of batch N go to ``quarantine_path/batch_id=N``.
+    With ``rollup_path`` each micro-batch also refreshes the daily rollup
+    for the dates it added rows to."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_observations(
@@ -41,6 +44,7 @@ def ingest_stream(
             missing,
             history,
             replace_rejects=True,
+            rollup_path=rollup_path,
         )
 
     run_available(responses, checkpoint, load, output_mode="append")

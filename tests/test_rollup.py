@@ -101,3 +101,24 @@ def test_load_refreshes_the_rollup(spark):
         )
     full = rollup.daily_rollup(read_observations(spark, table))
     assert _rows(rollup.read_rollup(spark, path).select(*full.columns)) == _rows(full)
+
+
+def test_streaming_load_keeps_the_rollup_exact(spark, tmp_path):
+    from mesoframe.schemas import OBS_RESPONSE_SCHEMA
+    from mesoframe.streaming import ingest as stream_ingest
+    from mesoframe.streaming import runner
+    from tests.test_load import _responses, _roster
+
+    responses = _responses(spark)
+    source = str(tmp_path / "responses")
+    for seq in [r[0] for r in responses.select("response_seq").orderBy("response_seq").collect()]:
+        responses.filter(F.col("response_seq") == seq).coalesce(1).write.mode("append").parquet(source)
+    table = session.fresh_path(spark, "t")
+    path = session.fresh_path(spark, "rollup")
+    stream = runner.file_stream(spark, source, OBS_RESPONSE_SCHEMA, max_files_per_trigger=3)
+    stream_ingest.ingest_stream(
+        stream, _roster(spark), table, session.fresh_path(spark, "q"),
+        session.fresh_path(spark, "cp"), rollup_path=path,
+    )
+    full = rollup.daily_rollup(read_observations(spark, table))
+    assert _rows(rollup.read_rollup(spark, path).select(*full.columns)) == _rows(full)
