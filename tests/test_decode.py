@@ -99,3 +99,21 @@ def test_repeated_delivery_counts_once(spark):
     assert decode.flatten_responses(df).count() == 1
     outcomes = decode.response_outcomes(df).first()
     assert (outcomes["n_requests"], outcomes["n_usable"], outcomes["n_features"]) == (1, 1, 1)
+
+
+def test_offset_instant_rolls_over_to_the_next_utc_date(spark):
+    text = body([feature("2025-11-09T23:30:00-05:00", 1, 2, 3)])
+    df = responses_df(spark, [response(1, "S1", text, dt.datetime(2025, 11, 12, tzinfo=UTC))])
+    row = decode.flatten_responses(df).first()
+    assert row["obs_date"] == dt.date(2025, 11, 10)
+    assert row["observed_at"].astimezone(UTC) == dt.datetime(2025, 11, 10, 4, 30, tzinfo=UTC)
+
+
+def test_two_spellings_of_one_instant_are_two_keys(spark):
+    from mesoframe.plans import ingest
+
+    a = body([feature("2025-03-01T10:00:00Z", 1, 2, 3)])
+    b = body([feature("2025-03-01T10:00:00+00:00", 5, 2, 3)])
+    df = responses_df(spark, [response(1, "S1", a, NOW), response(2, "S1", b, NOW)])
+    keys = sorted(r["unique_key"] for r in ingest.first_arrivals(df).collect())
+    assert keys == ["S1_2025-03-01T10:00:00+00:00", "S1_2025-03-01T10:00:00Z"]
