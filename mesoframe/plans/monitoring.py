@@ -98,12 +98,18 @@ def daily_completeness(obs: DataFrame) -> DataFrame:
 
 def reporting_gaps(obs: DataFrame, min_gap_hours: float = 6.0) -> DataFrame:
     """Periods longer than ``min_gap_hours`` between consecutive distinct
-    observation instants of a station."""
-    instants = obs.select("station_id", "observed_at", "obs_date").distinct()
+    observation instants of a station.
+
+    Rows are not made distinct first: a repeated instant follows its twin
+    with a zero gap, which never exceeds the threshold, and the gap after it
+    equals the gap between the distinct instants.  So the raw rows are
+    shuffled once, by the skew-safe previous-row lookup.
+    """
+    rows = obs.select("station_id", "observed_at", "obs_date", "unique_key")
     seq = with_previous(
-        instants,
+        rows,
         key="station_id",
-        order=["observed_at"],
+        order=["observed_at", "unique_key"],
         bucket="obs_date",
         values=["observed_at"],
     )
