@@ -6,8 +6,8 @@ The load is insert-if-absent on the natural key ``unique_key``:
 2. decode bodies (:mod:`mesoframe.operators.decode`) and quarantine rejects;
 3. keep features observed inside the window their request asked for;
 4. keep the first arrival of every key by (response_seq, feature_pos);
-5. anti-join with the stored keys and append the rest, partitioned by
-   obs_date.
+5. anti-join with the stored keys of the batch's dates and stations and
+   append the rest, partitioned by obs_date.
 
 Plain Parquet has no primary key or MERGE, so idempotence comes from the
 anti-join: loading the same responses again finds every key stored and
@@ -106,8 +106,8 @@ def late_features(responses: DataFrame) -> DataFrame:
 
 def stored_for_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows that can share a key with ``batch``: those of the
-    dates the batch covers (one small aggregate over the batch).  Pass a
-    staged batch, so it is not recomputed."""
+    dates and stations the batch covers (one small aggregate and one
+    broadcast semi-join).  Pass a staged batch, so it is not recomputed."""
     first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
     return stored_of_stations(stored_in_dates(stored, first, last), batch)
 
