@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from mesoframe import session
 from mesoframe.plans import analytics, stations
 from mesoframe.schemas import STATION_SCHEMA
@@ -63,3 +65,33 @@ def test_reports_push_filters_to_the_scan(spark):
     # The previous-row lookup needs no join back to the raw rows.
     final = plan.split("== Initial Plan ==")[0]
     assert "Join" not in final
+
+
+def _no_python_reports():
+    from mesoframe import jobs
+
+    names = [
+        "weekly_mean_temperature", "weekly_mean_temperature_by_id", "wind_changes",
+        "max_wind_change", "max_change_by_measure", "daily_humidity_range",
+        "daily_humidity_top10", "daily_range_by_measure", "daily_means", "daily_change",
+        "daily_change_top10", "recent_mean_temperature", "total_records", "latest_observation",
+        "station_counts", "flatten_observations", "flatten_keep_nulls", "reject_summary",
+        "response_outcomes", "lookback_filter", "late_features", "dedupe_first_wins",
+        "roster_filter", "load_roster", "unknown_station_requests", "catalog_head",
+        "station_requests", "catalog_duplicates", "catalog_changes", "station_freshness",
+        "stale_roster_stations", "roster_coverage", "daily_completeness", "reporting_gaps",
+        "station_name_history", "shared_station_names", "instant_spelling_duplicates",
+        "observations_with_zone", "approx_distinct_stations_per_day",
+        "approx_temperature_quantiles", "approx_busiest_stations", "out_of_range_readings",
+        "catalog_stations_without_data", "delivery_delay", "station_daily_summary",
+    ]
+    return [(n, getattr(jobs, n)) for n in names]
+
+
+
+@pytest.mark.parametrize("name,job", _no_python_reports(), ids=[n for n, _ in _no_python_reports()])
+def test_reports_run_without_python(spark, name, job):
+    """Every report stays in the JVM: no Python UDF or pandas stage."""
+    plan = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
+    for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan
