@@ -242,9 +242,25 @@ def unknown_station_requests(spark, tables_dir) -> DataFrame:
     )
 
 
-def _overlay(spark, history: DataFrame, table_path: str) -> DataFrame:
+def _target(spark, t: Tables, table_path: str | None) -> tuple[str, DataFrame | None]:
+    """Where a load job appends, and the read-only history it extends.
+
+    By default new rows go to a fresh table that extends the folder's stored
+    observations (left untouched).  When ``table_path`` is the folder's own
+    observation table, the job appends to it and there is no separate
+    history.
+    """
+    own = t.path("observations")
+    if table_path is not None and table_path.rstrip("/") == own.rstrip("/"):
+        return own, None
+    return table_path or session.fresh_path(spark, "observations"), t.observations(spark)
+
+
+def _overlay(spark, history: DataFrame | None, table_path: str) -> DataFrame:
     """Read-only history plus the rows a job appended to ``table_path``."""
     added = read_observations(spark, table_path).select(*OBSERVATION_COLUMNS)
+    if history is None:
+        return added
     return history.select(*OBSERVATION_COLUMNS).unionByName(added)
 
 
@@ -256,8 +272,7 @@ def ingest_observations(spark, tables_dir, missing="zero", table_path=None) -> D
     result is history plus appended rows.
     """
     t = _tables(spark, tables_dir)
-    target = table_path or session.fresh_path(spark, "observations")
-    history = t.observations(spark)
+    target, history = _target(spark, t, table_path)
     ingest.load_observations(
         spark,
         t.obs_responses(spark),
@@ -283,8 +298,7 @@ def rebuild_from_responses(spark, tables_dir, table_path=None) -> DataFrame:
 def backfill_in_batches(spark, tables_dir, runs=3, table_path=None) -> DataFrame:
     """Replay saved responses in ``runs`` consecutive response_seq ranges."""
     t = _tables(spark, tables_dir)
-    target = table_path or session.fresh_path(spark, "observations")
-    history = t.observations(spark)
+    target, history = _target(spark, t, table_path)
     ingest.backfill_in_batches(
         spark,
         t.obs_responses(spark),
@@ -478,9 +492,8 @@ def streaming_ingest(spark, tables_dir, missing="zero", table_path=None) -> Data
 
     t = _tables(spark, tables_dir)
     runner.prepare(spark)
-    target = table_path or session.fresh_path(spark, "observations")
+    target, history = _target(spark, t, table_path)
     base = session.fresh_path(spark, "stream-ingest")
-    history = t.observations(spark)
     stream = runner.file_stream(spark, t.path("obs_responses"), OBS_RESPONSE_SCHEMA)
     stream_ingest.ingest_stream(
         stream,
@@ -504,7 +517,7 @@ def full_run(spark, tables_dir, as_of=None, table_path=None) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     instant = _as_of(spark, tables_dir, as_of)
-    target = table_path or session.fresh_path(spark, "observations")
+    target, history = _target(spark, t, table_path)
     reports = run.full_run(
         spark,
         t.obs_responses(spark),
@@ -512,7 +525,7 @@ def full_run(spark, tables_dir, as_of=None, table_path=None) -> DataFrame:
         target,
         session.fresh_path(spark, "quarantine"),
         instant,
-        history=t.observations(spark),
+        history=history,
     )
     return run.run_summary(reports)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,18 @@ def test_missing_roster_reads_as_empty_with_a_warning(spark):
         spark, _responses(spark), roster, table, session.fresh_path(spark, "q")
     )
     assert result.counts["n_inserted"] == 0 and read_observations(spark, table).count() == 0
+
+
+def test_job_appends_to_the_folders_own_table(spark, tmp_path):
+    """A folder whose own observation table is the load target: the job
+    appends to it, and a second run adds nothing."""
+    from mesoframe import jobs
+
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    _responses(spark).write.parquet(os.path.join(folder, "obs_responses.parquet"))
+    _roster(spark).write.parquet(os.path.join(folder, "roster.parquet"))
+    own = os.path.join(folder, "observations.parquet")
+    first = jobs.ingest_observations(spark, folder, table_path=own).count()
+    second = jobs.ingest_observations(spark, folder, table_path=own).count()
+    assert first == second == read_observations(spark, own).count() > 0
