@@ -275,19 +275,31 @@ def _stored(spark: SparkSession, table_path: str, history: DataFrame | None) ->
     return table.unionByName(history.select(*OBSERVATION_COLUMNS))
 
 
-def write_observations(rows: DataFrame, table_path: str, mode: str = "append") -> None:
+# Up to this many rows a write goes through one task per date (one file per
+# date, no sampling pass); larger writes are range-partitioned.
+SMALL_WRITE_ROWS = 2_000_000
+
+
+def write_observations(
+    rows: DataFrame, table_path: str, mode: str = "append", n_rows: int | None = None
+) -> None:
     """Write observation rows partitioned by obs_date.
 
-    Rows are range-partitioned by (obs_date, station_id): each task writes a
-    contiguous slice, so it touches one or two date folders (few, large
-    files), while a busy date is still split over several tasks.  Sorting by
-    station and time inside each file keeps Parquet min/max statistics tight
-    for station and time predicates.
+    Large writes are range-partitioned by (obs_date, station_id): each task
+    writes a contiguous slice, so it touches one or two date folders (few,
+    large files), while a busy date is still split over several tasks.  When
+    the caller knows the write is small (``n_rows``), rows are hashed by date
+    instead, which writes one file per date without the sampling pass of a
+    range partitioning.  Sorting by station and time inside each file keeps
+    Parquet min/max statistics tight for station and time predicates.
     """
+    out = rows.select(*OBSERVATION_COLUMNS)
+    if n_rows is not None and n_rows <= SMALL_WRITE_ROWS:
+        out = out.repartition("obs_date")
+    else:
+        out = out.repartitionByRange("obs_date", "station_id")
     (
-        rows.select(*OBSERVATION_COLUMNS)
-        .repartitionByRange("obs_date", "station_id")
-        .sortWithinPartitions("obs_date", "station_id", "observed_at")
+        out.sortWithinPartitions("obs_date", "station_id", "observed_at")
         .write.mode(mode)
         .partitionBy("obs_date")
         .parquet(table_path)
@@ -341,7 +353,7 @@ def load_observations(
         new_rows = area.stage(new_observations(batch, candidates), "new")
         counts = _staged_counts(decoded, batch, new_rows)
         if counts["n_inserted"] > 0:
-            write_observations(new_rows, table_path, "append")
+            write_observations(new_rows, table_path, "append", counts["n_inserted"])
             if rollup_path:
                 from mesoframe.plans.rollup import refresh_rollup
 
