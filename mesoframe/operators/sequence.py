@@ -15,7 +15,9 @@ Instead the time line is cut into buckets (UTC dates):
 
 The big relation is shuffled once, by (station, bucket), so a busy station
 is spread over as many tasks as it has buckets, and no join back is needed.
-The result is identical to the single-window ``lag``.
+A single oversized (station, date) bucket is split further into hours by
+:func:`split_hot_buckets`.  The result is identical to the single-window
+``lag``.
 """
 
 from __future__ import annotations
@@ -25,44 +27,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A (station, date) bucket with more rows than this is split into hourly
+# sub-buckets, so no single window task receives an oversized bucket.
+MAX_BUCKET_ROWS = 2_000_000
+
+
+def split_hot_buckets(
+    df: DataFrame, key: str, bucket: str, time_col: str, max_rows: int = MAX_BUCKET_ROWS
+) -> DataFrame:
+    """Add ``_sub_bucket``: the UTC hour of ``time_col`` for rows of
+    (key, bucket) groups holding more than ``max_rows`` rows, else -1.
+
+    Finding the hot groups is a hash aggregation with map-side combining; the
+    (usually empty) list of hot groups is small and joins by broadcast.
+    """
+    sizes = df.groupBy(key, bucket).agg(F.count("*").alias("_n"))
+    hot = sizes.filter(F.col("_n") > max_rows).select(key, bucket, F.lit(True).alias("_hot"))
+    flagged = df.join(hot, [key, bucket], "left")
+    hour = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(3600))
+    return flagged.withColumn(
+        "_sub_bucket", F.when(F.col("_hot"), hour).otherwise(F.lit(-1)).cast("bigint")
+    ).drop("_hot")
+
 
 def with_previous(
     df: DataFrame,
     key: str,
     order: Sequence[str],
-    bucket: str,
+    bucket: str | Sequence[str],
     values: Sequence[str],
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + v`` holding each value of the previous row of the key.
 
     Rows are ordered by ``order``, which must be unique within a key and
-    agree with ``bucket`` (a later bucket never holds an earlier row).  The
-    first row of each key gets nulls.
+    agree with ``bucket`` (one column or several, compared in order: a later
+    bucket never holds an earlier row).  The first row of each key gets
+    nulls.
     """
     order = list(order)
     values = list(values)
+    buckets = [bucket] if isinstance(bucket, str) else list(bucket)
     carried = list(dict.fromkeys(order + values))
 
-    last = df.groupBy(key, bucket).agg(
+    last = df.groupBy(key, *buckets).agg(
         F.max_by(F.struct(*carried), F.struct(*order)).alias("_seq_row")
     )
-    following = Window.partitionBy(key).orderBy(bucket)
+    following = Window.partitionBy(key).orderBy(*buckets)
     handed = last.select(
         key,
-        F.lead(bucket).over(following).alias(bucket),
+        *[F.lead(b).over(following).alias(b) for b in buckets],
         "_seq_row",
-    ).filter(F.col(bucket).isNotNull())
+    ).filter(F.col(buckets[0]).isNotNull())
     synthetic = handed.select(
         key,
-        bucket,
+        *buckets,
         *[F.col("_seq_row")[c].alias(c) for c in carried],
         F.lit(True).alias("_seq_synthetic"),
     )
 
     real = df.withColumn("_seq_synthetic", F.lit(False))
     both = real.unionByName(synthetic, allowMissingColumns=True)
-    inside = Window.partitionBy(key, bucket).orderBy(*order)
+    inside = Window.partitionBy(key, *buckets).orderBy(*order)
     out = both
     for v in values:
         out = out.withColumn(prefix + v, F.lag(v).over(inside))

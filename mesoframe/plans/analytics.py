@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mesoframe.functions.numeric import cents, exact_mean, ratio_half_away
 from mesoframe.functions.time import as_of_instant, instant_literal, previous_week
-from mesoframe.operators.sequence import with_previous
+from mesoframe.operators.sequence import split_hot_buckets, with_previous
 from mesoframe.schemas import MEASURES
 
 
@@ -87,10 +87,10 @@ def measure_changes(
         cents(F.col(measure)).alias("value_cents"),
     )
     seq = with_previous(
-        kept,
+        split_hot_buckets(kept, "station_id", "obs_date", "observed_at"),
         key="station_id",
         order=["observed_at", "unique_key"],
-        bucket="obs_date",
+        bucket=["obs_date", "_sub_bucket"],
         values=["value_cents"],
     )
     change = F.abs(F.col("value_cents") - F.col("prev_value_cents"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mesoframe.functions.time import as_of_instant, instant_literal, utc_hour
-from mesoframe.operators.sequence import with_previous
+from mesoframe.operators.sequence import split_hot_buckets, with_previous
 
 
 
@@ -107,10 +107,10 @@ def reporting_gaps(obs: DataFrame, min_gap_hours: float = 6.0) -> DataFrame:
     """
     rows = obs.select("station_id", "observed_at", "obs_date", "unique_key")
     seq = with_previous(
-        rows,
+        split_hot_buckets(rows, "station_id", "obs_date", "observed_at"),
         key="station_id",
         order=["observed_at", "unique_key"],
-        bucket="obs_date",
+        bucket=["obs_date", "_sub_bucket"],
         values=["observed_at"],
     )
     gap = _micros_between(F.col("prev_observed_at"), F.col("observed_at"))

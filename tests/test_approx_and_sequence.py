@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mesoframe.operators.sequence import with_previous
+from mesoframe.operators.sequence import split_hot_buckets, with_previous
 from mesoframe.plans import monitoring
 from mesoframe.sources.tables import read_observations
 from tests.conftest import data_root
@@ -84,3 +84,30 @@ def test_with_previous_equals_plain_lag(spark):
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
         map(tuple, want.select(cols).collect()), key=str
     )
+
+
+def test_hot_buckets_are_split_and_results_unchanged(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(4000):
+        # Made-up readings: one station-day holds most rows.
+        if rng.random() < 0.7:
+            key, day = "hot", 3
+        else:
+            key, day = f"k{rng.randint(0, 9)}", rng.randint(0, 9)
+        t = day * 86400 + rng.randint(0, 86399)
+        rows.append((key, day, t, i, rng.randint(-50, 50)))
+    df = spark.createDataFrame(rows, "key string, day int, t long, tie long, v int").withColumn(
+        "ts", F.timestamp_seconds("t")
+    )
+    split = split_hot_buckets(df, "key", "day", "ts", max_rows=100)
+    n_sub = split.filter(F.col("key") == "hot").select("_sub_bucket").distinct().count()
+    assert n_sub > 1
+    assert split.filter(F.col("key") != "hot").select("_sub_bucket").distinct().collect()[0][0] == -1
+    got = with_previous(split, "key", ["ts", "tie"], ["day", "_sub_bucket"], ["v"])
+    w = Window.partitionBy("key").orderBy("ts", "tie")
+    want = df.withColumn("prev_v", F.lag("v").over(w))
+    cols = ["key", "t", "tie", "v", "prev_v"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
+        map(tuple, want.select(cols).collect()), key=str
+    )
