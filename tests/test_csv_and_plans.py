@@ -95,3 +95,22 @@ def test_reports_run_without_python(spark, name, job):
     plan = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
     for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_each_body_is_parsed_once(spark):
+    """Filters on decoded rows must not drag the JSON parse into a pushed-down
+    predicate (which would parse every body several times)."""
+    from mesoframe.operators import decode
+    from mesoframe.plans import ingest
+    from mesoframe.sources.tables import read_obs_responses
+
+    responses = read_obs_responses(
+        spark, os.path.join(data_root(), "sf0.01", "obs_responses.parquet")
+    )
+    for df in (
+        decode.flatten_responses(responses),
+        ingest.first_arrivals(responses),
+        decode.rejected_payloads(responses),
+    ):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("from_json(") == 1
