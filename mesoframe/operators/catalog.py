@@ -38,9 +38,14 @@ def catalog_lines(pages: DataFrame) -> DataFrame:
         & features.isNotNull()
         & ~F.exists(features, _null_elevation)
     )
-    exploded = parsed.filter(usable).select(
-        "response_seq", F.posexplode(features).alias("feature_pos", "f")
-    )
+    # The condition stays in a projection over the parsed column, and the
+    # explode is an outer one filtered afterwards: a filter on the parse
+    # result (written, or inferred for an inner explode) would be pushed below
+    # the parse with the parse inlined into it, parsing each body repeatedly.
+    kept = parsed.select("response_seq", F.when(usable, features).alias("_features"))
+    exploded = kept.select(
+        "response_seq", F.posexplode_outer("_features").alias("feature_pos", "f")
+    ).filter(F.col("feature_pos").isNotNull())
     props = F.col("f.properties")
     return exploded.select(
         "response_seq",

@@ -107,10 +107,16 @@ def test_each_body_is_parsed_once(spark):
     responses = read_obs_responses(
         spark, os.path.join(data_root(), "sf0.01", "obs_responses.parquet")
     )
+    from mesoframe.operators import catalog
+    from mesoframe.sources.tables import read_catalog_pages
+
+    pages = read_catalog_pages(spark, os.path.join(data_root(), "sf0.01", "catalog_pages.parquet"))
     for df in (
         decode.flatten_responses(responses),
         ingest.first_arrivals(responses),
         decode.rejected_payloads(responses),
+        catalog.catalog_lines(pages),
+        catalog.catalog_head(pages),
     ):
         optimized = df._jdf.queryExecution().optimizedPlan().toString()
         assert optimized.count("from_json(") == 1
