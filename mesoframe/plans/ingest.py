@@ -275,19 +275,33 @@ def _stored(spark: SparkSession, table_path: str, history: DataFrame | None) ->
     return table.unionByName(history.select(*OBSERVATION_COLUMNS))
 
 
-def write_observations(rows: DataFrame, table_path: str, mode: str = "append") -> None:
+# Target rows per written file when the size of a write is known.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_observations(
+    rows: DataFrame, table_path: str, mode: str = "append", n_rows: int | None = None
+) -> None:
     """Write observation rows partitioned by obs_date.
 
     Rows are range-partitioned by (obs_date, station_id): each task writes a
     contiguous slice, so it touches one or two date folders (few, large
-    files), while a busy date is still split over several tasks.  Sorting by
-    station and time inside each file keeps Parquet min/max statistics tight
-    for station and time predicates.
+    files), while a busy date is still split over several tasks.  When the
+    number of rows is known, the number of slices is fixed from it (at least
+    the cluster's parallelism, one per ``ROWS_PER_FILE`` rows), so adaptive
+    execution does not merge a small write into one task that then writes
+    every date folder alone.  Sorting by station and time inside each file
+    keeps Parquet min/max statistics tight for station and time predicates.
     """
+    out = rows.select(*OBSERVATION_COLUMNS)
+    if n_rows is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        slices = max(cores, -(-n_rows // ROWS_PER_FILE))
+        out = out.repartitionByRange(slices, "obs_date", "station_id")
+    else:
+        out = out.repartitionByRange("obs_date", "station_id")
     (
-        rows.select(*OBSERVATION_COLUMNS)
-        .repartitionByRange("obs_date", "station_id")
-        .sortWithinPartitions("obs_date", "station_id", "observed_at")
+        out.sortWithinPartitions("obs_date", "station_id", "observed_at")
         .write.mode(mode)
         .partitionBy("obs_date")
         .parquet(table_path)
@@ -341,7 +355,7 @@ def load_observations(
         new_rows = area.stage(new_observations(batch, candidates), "new")
         counts = _staged_counts(decoded, batch, new_rows)
         if counts["n_inserted"] > 0:
-            write_observations(new_rows, table_path, "append")
+            write_observations(new_rows, table_path, "append", counts["n_inserted"])
             if rollup_path:
                 from mesoframe.plans.rollup import refresh_rollup
 
@@ -411,7 +425,7 @@ def rebuild_observations(
         # Static overwrite: partitions absent from the rebuild are removed too.
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         try:
-            write_observations(rows, table_path, "overwrite")
+            write_observations(rows, table_path, "overwrite", n_rows)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return LoadResult(table_path, quarantine_path, {"n_rows": n_rows})

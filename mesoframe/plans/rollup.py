@@ -45,9 +45,15 @@ def daily_rollup(obs: DataFrame) -> DataFrame:
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Write rollup rows, replacing only the obs_date partitions they hold."""
+    """Write rollup rows, replacing only the obs_date partitions they hold.
+
+    The explicit partition count keeps the write spread over the cluster
+    (adaptive execution would merge a small write into one task that then
+    writes every date folder alone); each date still lands in one file.
+    """
+    cores = rollup.sparkSession.sparkContext.defaultParallelism
     (
-        rollup.repartition("obs_date")
+        rollup.repartition(cores, "obs_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_date")
