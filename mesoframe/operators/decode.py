@@ -134,6 +134,16 @@ def decode_responses(responses: DataFrame, missing: str = "zero") -> DataFrame:
     if missing not in MISSING_MODES:
         raise ValueError(f"missing must be one of {MISSING_MODES}, got {missing!r}")
     parsed = parse_responses(responses)
+    # Each feature's timestamp is parsed inside the array, before the
+    # explode: filters on the instant then read a struct field instead of
+    # parsing the text again.
+    with_instants = F.transform(
+        F.col("features"),
+        lambda feature: F.struct(
+            feature.alias("f"),
+            iso_instant(feature["properties"]["timestamp"]).alias("ts"),
+        ),
+    )
     exploded = parsed.select(
         "response_seq",
         "station_id",
@@ -141,14 +151,14 @@ def decode_responses(responses: DataFrame, missing: str = "zero") -> DataFrame:
         "request_start",
         "status",
         "reason",
-        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("features"))).alias(
-            "feature_pos", "f"
+        F.posexplode_outer(F.when(F.col("reason").isNull(), with_instants)).alias(
+            "feature_pos", "g"
         ),
     )
-    f = F.col("f")
+    f = F.col("g.f")
     props = f["properties"]
     ts = props["timestamp"]
-    observed_at = iso_instant(ts)
+    observed_at = F.col("g.ts")
     station = props["station"]
     measures = {}
     for key, name in MEASURE_KEYS.items():
