@@ -14,6 +14,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Session settings that every corpus job relies on (idempotent)."""
     session.configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
+    # Finished steps are kept as tables; what they shuffled can go at once.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return spark
 
 

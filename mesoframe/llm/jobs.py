@@ -5,8 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from mesoframe.llm import embedding_duplicates, mixing, near_duplicates, nearest, secrets, sharding
+from pyspark.sql import functions as F
+
+from mesoframe.llm import (
+    embedding_duplicates,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+)
 from mesoframe.llm import token_counts as tokens
 from mesoframe.llm.inputs import table
 
@@ -23,10 +34,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
-    mixed = mixing.with_copies(table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
-    return mixed.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
-    )
+    return mixing.taken_words(table(spark, tables_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +61,33 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for every vector whose id 20 divides."""
     rows = table(spark, tables_dir, "embeddings")
     return nearest.nearest(rows, rows.filter("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 100-byte strings that occur earlier."""
+    found = repeats.without_repeats(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    return table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether the classifier accepts it."""
+    return quality.classified(table(spark, tables_dir, "documents"), trusted_ids(spark, tables_dir))
+
+
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every row."""
+    return docs.select("doc_id", tokens.token_count(F.col("text"), vocabulary_path()).alias("n_tokens"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document goes in sequences of 2,048, 4,096 or 8,192 tokens."""
+    return packing.pack(with_tokens(table(spark, tables_dir, "documents")))

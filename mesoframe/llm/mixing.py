@@ -91,27 +91,33 @@ def source_rates(docs: DataFrame, weights, max_repeats: float, seed: int) -> Dat
     )
 
 
-def with_copies(docs: DataFrame, weights=WEIGHTS, max_repeats=MAX_REPEATS, seed: int = 17) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
+def _rated(docs: DataFrame, weights, max_repeats: float, seed: int) -> DataFrame:
+    """``docs`` with a column ``_mix`` that says how often each row is taken."""
+    rates = stage(source_rates(docs, weights, max_repeats, seed), "source-rates")
+    rates = rates.select("_source", F.struct("source_size", "target", "repeats", "cut").alias("_rate"))
+    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    copies = F.col("_rate.repeats") + (drawn(seed) < F.col("_rate.cut")).cast("long")
+    return joined.withColumn("_mix", F.struct("_rate.source_size", "_rate.target", copies.alias("copies"))).drop(
+        "_source", "_rate")
+
+
+def taken_words(docs: DataFrame, weights=WEIGHTS, max_repeats=MAX_REPEATS, seed: int = 17) -> DataFrame:
+    """What the mix takes of each row: ``doc_id``, ``size`` in words, its
+    source's ``source_size`` and ``target``, ``copies``, and ``taken`` words.
 
     Null sources form one source, the last in order. Null texts have size 0;
     a source without any words is emitted once. Repeated rows draw alike, since
     the draw depends on the row's id and text only. An empty table stays empty.
-    Existing columns of these four names are replaced.
+    Other columns are ignored.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    rates = stage(source_rates(docs, weights, max_repeats, seed), "source-rates")
-    copies = F.col("repeats") + (drawn(seed) < F.col("cut")).cast("long")
-    return (
-        docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("size", word_count(F.col("text")))
-        .withColumn("copies", copies)
-        .drop("_source", "repeats", "cut")
-    )
+    rated = _rated(docs.select("doc_id", "source", "text"), weights, max_repeats, seed)
+    return rated.select("doc_id", word_count(F.col("text")).alias("size"), "_mix.*").withColumn(
+        "taken", F.col("size") * F.col("copies"))
 
 
 def mix(docs: DataFrame, weights=WEIGHTS, max_repeats=MAX_REPEATS, seed: int = 17) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as it is taken."""
-    mixed = with_copies(docs, weights, max_repeats, seed)
-    repeated = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    """The mixed corpus: each row of ``docs``, with all its columns, as often as
+    it is taken. Odd rows are treated as in ``taken_words``."""
+    rated = _rated(docs, weights, max_repeats, seed)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("_mix.copies").cast("int")))
+    return rated.withColumn("_copy", copies).select(*docs.columns)

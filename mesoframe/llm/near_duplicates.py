@@ -193,3 +193,12 @@ def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     found = texts.join(wanted, texts["first_id"].eqNullSafe(wanted["first_id"])).select("cluster", "set_id", "text")
     matching = found.withColumn("_set", _set_id("text")).filter("_set = set_id")
     return stage(matching.groupBy("cluster", "set_id").agg(F.first("text").alias("text")), "cluster-texts")
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group. Rows equal in id and text
+    become one. Rows that share an id go only if none of them is kept; rows
+    without an id stay."""
+    removed = near_duplicates(docs, percent).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    removed = stage(removed.filter("NOT kept").select("doc_id"), "removed")
+    return docs.join(removed, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
