@@ -18,7 +18,10 @@ string instead, so that none of them fills a task.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -42,20 +45,32 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(SLICE - 1)
 
 
-def packed(starts: np.ndarray, version: int, counts: np.ndarray) -> np.ndarray:
-    """One number for where strings start, which text they are in, and how many
-    follow one another. It sorts by the start. ``version`` tells rows with one
-    id apart."""
-    return (starts.astype(np.int64) << 31) | np.int64((version & 0xFFFFFF) << 7) | counts.astype(np.int64)
+class Place:
+    """Where strings start, packed in one number that sorts by the start.
 
+    Besides the start it holds a checksum of the text, which tells rows with one
+    id apart, how far behind the start the anchor lies, and how many strings
+    follow one another.
+    """
+
+    @staticmethod
+    def pack(start, version, anchor, count):
+        return (start << 32) | ((version & 0x3FFFF) << 14) | (anchor << 7) | count
+
+    @staticmethod
+    def unpack(place):
+        return place >> 32, (place >> 14) & 0x3FFFF, (place >> 7) & 127, place & 127
 
-def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, versions and counts of packed places."""
-    return places >> 31, (places >> 7) & 0xFFFFFF, places & 127
+    @staticmethod
+    def single(place: int, further: int) -> int:
+        """The place of one string, so many bytes further on."""
+        start, version, _, _ = Place.unpack(place)
+        return Place.pack(start + further, version, 0, 1)
 
 
 def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor, digest, first start and number of starts of each segment.
+    """Anchor, digest, first start, its distance from the anchor, and number of
+    starts of each segment.
 
     ``data`` is at most SLICE bytes long.
     """
@@ -78,8 +93,8 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     for offset in range(0, LENGTH + parts - ANCHOR, ANCHOR):
         digests = scrambled(digests * _STEP + hashes[starts + np.minimum(offset, last)])
     digests = scrambled(digests * _STEP + hashes[starts + last])
-    anchors = hashes[(least[starts] & _LOW).astype(np.int64)]
-    return anchors.view(np.int64), digests.view(np.int64), starts, counts
+    at = (least[starts] & _LOW).astype(np.int64)
+    return hashes[at].view(np.int64), digests.view(np.int64), starts, at - starts, counts
 
 
 def text_segments(data: bytes) -> tuple[np.ndarray, ...]:
@@ -87,8 +102,8 @@ def text_segments(data: bytes) -> tuple[np.ndarray, ...]:
     version, found = zlib.crc32(data), []
     array = np.frombuffer(data, np.uint8)
     for at in range(0, len(data) - LENGTH + 1, SLICE - LENGTH + 1):
-        anchors, digests, starts, counts = segments(array[at : at + SLICE])
-        found.append((anchors, digests, packed(starts + at, version, counts)))
+        anchors, digests, starts, behind, counts = segments(array[at : at + SLICE])
+        found.append((anchors, digests, Place.pack(starts + at, version, behind, counts)))
     if not found:
         return (np.empty(0, np.int64),) * 3
     return tuple(map(np.concatenate, zip(*found)))
@@ -118,57 +133,97 @@ def _fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc, text, listed in zip(batch["doc"], batch["text"], batch["listed"]):
             data = text.encode()
-            version = zlib.crc32(data) & 0xFFFFFF
+            version = zlib.crc32(data) & 0x3FFFF
             for item in listed:
-                start, own, count = item["place"] >> 31, (item["place"] >> 7) & 0xFFFFFF, item["place"] & 127
+                start, own, _, count = Place.unpack(item["place"])
                 if own == version:
                     rows.append((item["anchor"], doc, item["place"], data[start : start + count + LENGTH - 1]))
         yield pd.DataFrame(rows, columns=["anchor", "doc", "place", "segment"])
 
 
-def repeated_strings(parts: list[bytes]) -> list[tuple[int, int]]:
-    """Which strings of the ``parts`` occur before, as (part, start in it)."""
-    text, starts = [], []
-    for number, part in enumerate(parts):
-        starts += [(number, i) for i in range(len(part) - LENGTH + 1)] + [None] * LENGTH
-        text += part
+def shared_parts(group: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
+    """The parts of segments with one anchor that another segment may share.
+
+    ``group`` holds (document, place, segment). Strings are classed by how much
+    of them lies before the anchor. All strings of one class have a middle part
+    in common, so a class whose middle part no other segment has can't hold a
+    repeated string. Returns document, place, offset in the segment, and bytes.
+    """
+    step = 18
+    middles, classes = Counter(), []
+    for _, place, segment in group:
+        _, _, anchor, count = Place.unpack(place)
+        own = [
+            (c, segment[anchor - step * c : anchor + max(LENGTH - step * (c + 1) + 1, ANCHOR)])
+            for c in range(max(0, anchor - count + 1) // step, anchor // step + 1)
+        ]
+        classes.append(own)
+        middles.update(own)
+    found = []
+    for (doc, place, segment), own in zip(group, classes):
+        shared = [c for c, middle in own if middles[c, middle] > 1]
+        if shared:
+            _, _, anchor, count = Place.unpack(place)
+            first = max(0, anchor - step * (shared[-1] + 1) + 1)
+            last = min(count - 1, anchor - step * shared[0])
+            found.append((doc, place, first, segment[first : last + LENGTH]))
+    return found
+
+
+def repeated_strings(parts: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
+    """Which strings of the ``parts`` occur before, as (part, start in it).
+
+    A part is its bytes and where its anchor lies. Each string holds the anchor
+    whole, so one symbol stands for it in the text that is sorted.
+    """
+    text, numbers, owner, first = [], [], [], []
+    for index, (anchor, part) in enumerate(parts):
+        strings = len(part) - LENGTH + 1
+        first.append(len(owner))
+        numbers += range(len(owner), len(owner) + strings)
+        numbers += [-1] * (LENGTH - ANCHOR + 1)
+        owner += [index] * strings
+        text += part[:anchor]
         text.append(256)
-    found, before, earliest = [], b"", None
+        text += part[anchor + ANCHOR :]
+        text.append(257)
+    found, before, earliest = [], b"", 0
     for at in suffix_array(text):
-        start = starts[at]
-        if start is None:
+        number = numbers[at]
+        if number < 0:
             continue
-        string = parts[start[0]][start[1] : start[1] + LENGTH]
+        index = owner[number]
+        start = number - first[index]
+        string = parts[index][1][start : start + LENGTH]
         if string != before:
-            before, earliest = string, start
+            before, earliest = string, number
         else:
-            found.append(max(start, earliest))
-            earliest = min(start, earliest)
-    return found
+            found.append(max(number, earliest))
+            earliest = min(number, earliest)
+    return [(owner[n], n - first[owner[n]]) for n in found]
 
 
 def _sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Places of repeated strings in segments, which arrive in order of anchor."""
 
-    def settle(rows: list[tuple]) -> pd.DataFrame:
-        rows = sorted({row[1:] for row in rows})
-        out = []
-        for number, start in repeated_strings([segment for _, _, segment in rows]):
-            doc, place, _ = rows[number]
-            # One string, so many bytes further on.
-            out.append((doc, (((place >> 31) + start) << 31) | (place & (0xFFFFFF << 7)) | 1))
+    def settled(parts: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+        parts.sort()
+        texts = [(Place.unpack(place)[2] - first, part) for _, place, first, part in parts]
+        out = [(parts[i][0], Place.single(parts[i][1], parts[i][2] + start)) for i, start in repeated_strings(texts)]
         return pd.DataFrame(out, columns=["doc", "place"], dtype="int64")
 
+    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
     waiting, size = [], 0
-    for batch in batches:
-        for row in batch.itertuples(index=False, name=None):
-            if size > SORTED and row[0] != waiting[-1][0]:
-                yield settle(waiting)
-                waiting, size = [], 0
-            waiting.append(row)
-            size += len(row[3])
+    for _, group in groupby(rows, key=itemgetter(0)):
+        # Equal rows of the input give equal segments, which count once.
+        parts = shared_parts(list({row[1:] for row in group}))
+        waiting += parts
+        size += sum(len(part[3]) for part in parts)
+        if size > SORTED:
+            yield settled(waiting)
+            waiting, size = [], 0
     if waiting:
-        yield settle(waiting)
+        yield settled(waiting)
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,8 +232,7 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for place, doc, segment in zip(batch["place"], batch["doc"], batch["segment"]):
             for i in range(len(segment) - LENGTH + 1):
-                spot = (((place >> 31) + i) << 31) | (place & (0xFFFFFF << 7)) | 1
-                rows.append((xxhash.xxh3_128_digest(segment[i : i + LENGTH]), doc, spot))
+                rows.append((xxhash.xxh3_128_digest(segment[i : i + LENGTH]), doc, Place.single(place, i)))
         yield pd.DataFrame(rows, columns=["string", "doc", "place"])
 
 
@@ -192,8 +246,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 spans.append([])
                 kept.append(data.tobytes())
                 continue
-            starts, versions, counts = unpacked(np.asarray(places, np.int64))
-            own = versions == (zlib.crc32(data) & 0xFFFFFF)
+            starts, versions, _, counts = Place.unpack(np.asarray(places, np.int64))
+            own = versions == (zlib.crc32(data) & 0x3FFFF)
             depth = np.zeros(len(data) + 1, np.int64)
             np.add.at(depth, starts[own], 1)
             np.add.at(depth, starts[own] + counts[own] + LENGTH - 1, -1)
