@@ -15,6 +15,7 @@ function, so workers need no copy of it.
 
 from __future__ import annotations
 
+import gc
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -58,6 +59,7 @@ class PieceTransducer:
 
     def __init__(self, ranks: dict[tuple[str, str], int], tokens: set[str], end: str):
         self.ranks, self.tokens, self.end = ranks, tokens, end
+        self.merges = {a + b: (rank, a, b) for (a, b), rank in reversed(ranks.items())}
         self.prefixes = {t[:i] for t in tokens for i in range(1, len(t))}
         self.symbols = byte_symbols()
         self.forget()
@@ -65,66 +67,71 @@ class PieceTransducer:
     def forget(self) -> None:
         """Empty the compiled transitions; they are rebuilt as texts need them."""
         self.stands: dict[tuple[str, str], bool] = {}
-        self.states: dict[tuple, int] = {(("", "", 0),): 0}
-        self.entries: list[tuple] = [(("", "", 0),)]
-        self.moves: dict[tuple[int, str], tuple[int, int]] = {}
-        self.ends: dict[tuple[int, str], int] = {}
-
-    def merged(self, symbols: list[str]) -> list[str]:
-        """Plain byte-pair merging of a short list of symbols."""
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(p, 1 << 60), i) for i, p in enumerate(zip(symbols, symbols[1:])))
-            if rank == 1 << 60:
-                break
-            symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]
-        return symbols
-
-    def split(self, token: str) -> list[str]:
-        """The single symbols of a token; the last carries the word end."""
-        body = token.removesuffix(self.end)
-        return [*body] if body == token else [*body[:-1], body[-1] + self.end]
+        self.moved = 0
+        #: Per state: what it holds, its transitions, and what ends a piece there.
+        self.first = ((("", "", 0),), {}, {})
+        self.states = {self.first[0]: self.first}
 
     def pair_stands(self, left: str, right: str) -> bool:
-        """True if ``left`` then ``right`` stays two tokens when merged."""
-        if (left, right) not in self.stands:
-            parts = [*self.split(left), *self.split(right)]
-            self.stands[left, right] = self.merged(parts) == [x for x in (left, right) if x]
-        return self.stands[left, right]
-
-    def last_token(self, state: int, symbol: str) -> tuple[str, int]:
+        """True if ``left`` then ``right`` stays two tokens when merged.
+
+        The merges that made both are undone from the last one back. The pair
+        falls apart if, at some point, the symbols that meet in the middle would
+        have been merged before that; of equal merges, the left one comes first.
+        """
+        known = self.stands.get((left, right))
+        if known is not None:
+            return known
+        a, b, limit, stands = left, right, len(self.ranks), True
+        while left:
+            if self.ranks.get((a, b), limit) < limit:
+                stands = False
+                break
+            rank_a, _, tail = self.merges.get(a, (-1, "", ""))
+            rank_b, head, _ = self.merges.get(b, (-1, "", ""))
+            if rank_a == rank_b == -1:
+                break
+            if rank_a > rank_b:
+                a, limit = tail, rank_a
+            else:
+                b, limit = head, rank_b + 1
+        self.stands[left, right] = stands
+        return stands
+
+    def last_token(self, held: tuple, symbol: str) -> tuple[str, int]:
         """The token that ends with ``symbol``, and the relative count with it."""
-        for text, before, count in self.entries[state]:
+        for text, before, count in held:
             token = text + symbol
             if token in self.tokens and self.pair_stands(before, token):
                 return token, count + 1
         raise ValueError(f"the vocabulary has no token for {symbol!r}")
 
-    def move(self, state: int, symbol: str) -> tuple[int, int]:
+    def move(self, state: tuple, symbol: str) -> tuple[tuple, int]:
         """The next state and the tokens emitted on the way."""
-        token, emitted = self.last_token(state, symbol)
-        kept = [(t + symbol, b, c - emitted) for t, b, c in self.entries[state] if t + symbol in self.prefixes]
+        held, moves, _ = state
+        token, emitted = self.last_token(held, symbol)
+        kept = [(t + symbol, b, c - emitted) for t, b, c in held if t + symbol in self.prefixes]
         entry = (*kept, ("", token, 0))
-        if entry not in self.states:
-            self.states[entry] = len(self.entries)
-            self.entries.append(entry)
-        return self.states[entry], emitted
+        self.moved += 1
+        found = moves[symbol] = self.states.setdefault(entry, (entry, {}, {})), emitted
+        return found
 
     def count(self, piece: str) -> int:
         """Tokens of one piece."""
-        if len(self.moves) > CACHE_ENTRIES:
+        if self.moved > CACHE_ENTRIES:
             self.forget()
-        symbols = [self.symbols[b] for b in piece.encode()]
-        state, total, moves = 0, 0, self.moves
+        # Printable ASCII characters stand for themselves.
+        symbols = piece if piece.isascii() and piece.isprintable() else [self.symbols[b] for b in piece.encode()]
+        state, total = self.first, 0
         for symbol in symbols[:-1]:
-            step = moves.get((state, symbol))
-            if step is None:
-                step = moves[state, symbol] = self.move(state, symbol)
-            state, emitted = step
-            total += emitted
-        key = state, symbols[-1]
-        if key not in self.ends:
-            self.ends[key] = self.last_token(state, symbols[-1] + self.end)[1]
-        return total + self.ends[key]
+            step = state[1].get(symbol) or self.move(state, symbol)
+            state = step[0]
+            total += step[1]
+        last = symbols[-1]
+        emitted = state[2].get(last)
+        if emitted is None:
+            emitted = state[2][last] = self.last_token(state[0], last + self.end)[1]
+        return total + emitted
 
 
 @dataclass(frozen=True)
@@ -146,7 +153,7 @@ class WordCounts(dict):
         self.pieces = pieces
 
     def __missing__(self, run: str) -> int:
-        found = sum(map(self.pieces.count, _PIECES.findall(run)))
+        found = self.pieces.count(run) if run.isalpha() else sum(map(self.pieces.count, _PIECES.findall(run)))
         if len(self) < CACHE_ENTRIES and len(run) < 100:
             self[run] = found
         return found
@@ -206,8 +213,14 @@ def token_count(text: Column, vocabulary_path: str) -> Column:
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TextCounter(vocabulary)
-        for texts in batches:
-            yield pd.Series([counter.count(t) for t in texts], dtype="int64")
+        # The transitions are many small objects that are never garbage, and
+        # looking through them again and again takes longer than counting.
+        gc.disable()
+        try:
+            for texts in batches:
+                yield pd.Series([counter.count(t) for t in texts], dtype="int64")
+        finally:
+            gc.enable()
 
     return counted(F.coalesce(text, F.lit("")))
 
