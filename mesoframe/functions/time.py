@@ -7,22 +7,25 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 instant as the observation service writes it: date, 'T', time with
-# optional fraction, and an offset ('Z' or +hh:mm / -hh:mm).  Text without an
-# offset is read as UTC.
+# ISO 8601 instant: date, 'T', time with optional seconds and fraction, and an
+# offset ('Z', +hh, +hhmm or +hh:mm).  Text without an offset is read as UTC.
+ISO_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text to a timestamp; anything else (or an impossible
     calendar value) gives null.  Text without an offset is taken as UTC."""
-    with_offset = F.when(text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), text).otherwise(
+    # A bare date ends like an offset, so the offset is sought behind the time.
+    with_offset = F.when(text.rlike(r"T.*" + ISO_OFFSET_PATTERN), text).otherwise(
         F.concat(text, F.lit("Z"))
     )
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(with_offset))
+    # The parser wants seconds.
+    whole = F.regexp_replace(with_offset, r"(T[0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00")
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(whole))
 
 
 def as_of_instant(as_of: str | dt.datetime) -> dt.datetime:

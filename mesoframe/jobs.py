@@ -160,7 +160,7 @@ def rejected_payloads(spark, tables_dir, quarantine_path=None) -> DataFrame:
     returned as read back from it."""
     responses = _tables(spark, tables_dir).obs_responses(spark)
     path = quarantine_path or session.fresh_path(spark, "quarantine")
-    decode.rejected_payloads(responses).write.mode("append").parquet(path)
+    ingest.add_rejects(decode.rejected_payloads(responses), path)
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
@@ -530,6 +530,31 @@ def full_run(spark, tables_dir, as_of=None, table_path=None) -> DataFrame:
     return run.run_summary(reports)
 
 
+def full_run_results(spark, tables_dir, as_of=None, table_path=None) -> DataFrame:
+    """Ingest roster stations' responses, then deliver the values of the eight
+    validation and analysis reports over the loaded table, in whole."""
+    from mesoframe.plans import run
+
+    t = _tables(spark, tables_dir)
+    instant = _as_of(spark, tables_dir, as_of)
+    target, history = _target(spark, t, table_path)
+    quarantine = session.fresh_path(spark, "quarantine")
+    ingest.load_observations(
+        spark, t.obs_responses(spark), t.roster(spark), target, quarantine, history=history
+    )
+    obs = _overlay(spark, history, target)
+    return run.report_values({
+        "recent_mean_temperature": validation.recent_mean_temperature(obs, instant),
+        "total_records": validation.total_records(obs),
+        "latest_observation": validation.latest_observation(obs),
+        "station_counts": validation.station_counts(obs),
+        "weekly_mean_temperature": analytics.weekly_mean_temperature(obs, instant),
+        "max_wind_change": analytics.max_wind_change(obs, instant),
+        "daily_humidity_range": analytics.daily_humidity_range(obs),
+        "daily_change": analytics.daily_change(obs),
+    })
+
+
 # --- further reports -------------------------------------------------------
 
 
@@ -564,3 +589,9 @@ def daily_rollup(spark, tables_dir, path=None) -> DataFrame:
     rollup.write_rollup(rollup.daily_rollup(obs), target)
     rolled = rollup.read_rollup(spark, target)
     return rolled.select(*rollup.daily_rollup(obs).columns)
+
+
+def stuck_sensor_periods(spark, tables_dir, min_readings=3, min_hours=3.0) -> DataFrame:
+    """Periods in which a station keeps sending one value of a measure."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return monitoring.stuck_sensor_periods(obs, min_readings, min_hours)

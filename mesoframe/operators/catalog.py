@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mesoframe.operators.decode import strict_json
 from mesoframe.schemas import CATALOG_BODY_DDL, STATION_COLUMNS
 
 
@@ -26,11 +27,9 @@ def catalog_lines(pages: DataFrame) -> DataFrame:
     parsed = pages.select(
         "response_seq",
         "status",
-        F.from_json(
-            "body", CATALOG_BODY_DDL, {"columnNameOfCorruptRecord": "_corrupt_record"}
-        ).alias("_doc"),
+        strict_json("body", CATALOG_BODY_DDL).alias("_doc"),
     )
-    features = F.col("_doc.features")
+    features = F.col("_doc.d.features")
     usable = (
         (F.col("status") == 200)
         & F.col("_doc").isNotNull()

@@ -75,6 +75,21 @@ def _feature_breaks_response(feature: Column) -> Column:
     )
 
 
+def strict_json(body: str, ddl: str) -> Column:
+    """Parse a body that must be one valid JSON document.
+
+    The parser stops at the end of the first document. Inside an object of its
+    own, anything after it makes the text invalid. ``ddl`` describes that
+    object: the document is its field ``d``.
+    """
+    options = {
+        "columnNameOfCorruptRecord": "_corrupt_record",
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    return F.from_json(F.concat(F.lit('{"d":'), F.col(body), F.lit("}")), ddl, options)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its parsed document and rejection reason.
 
@@ -88,12 +103,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "request_start",
         "status",
         F.col("body").isNull().alias("_no_body"),
-        F.from_json(
-            "body", OBS_BODY_DDL, {"columnNameOfCorruptRecord": "_corrupt_record"}
-        ).alias("_doc"),
+        strict_json("body", OBS_BODY_DDL).alias("_doc"),
     )
     corrupt = F.col("_doc._corrupt_record")
-    features = F.col("_doc.features")
+    features = F.col("_doc.d.features")
     # Only bodies that failed the typed parse are re-read, to tell text that is
     # not JSON from JSON of an unexpected shape.
     reparsed = F.try_parse_json(corrupt)
@@ -103,7 +116,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(corrupt.isNotNull() & reparsed.isNull(), "invalid_json")
         .when(
             corrupt.isNotNull()
-            & F.try_variant_get(reparsed, "$.features", "array<variant>").isNull(),
+            & F.try_variant_get(reparsed, "$.d.features", "array<variant>").isNull(),
             "no_features",
         )
         .when(corrupt.isNotNull(), "bad_feature")

@@ -2,7 +2,7 @@
 
 A plain ``lag`` over ``Window.partitionBy(station)`` sends every row of a
 station to one task; one busy station can hold a large share of all rows.
-Instead the time line is cut into buckets (UTC dates):
+Instead the time line is cut into buckets (UTC hours):
 
 1. an aggregate keeps the last row of every (station, bucket); partial
    aggregation collapses rows map-side, so only a handful of rows per
@@ -15,39 +15,21 @@ Instead the time line is cut into buckets (UTC dates):
 
 The big relation is shuffled once, by (station, bucket), so a busy station
 is spread over as many tasks as it has buckets, and no join back is needed.
-A single oversized (station, date) bucket is split further into hours by
-:func:`split_hot_buckets`.  The result is identical to the single-window
-``lag``.
+The result is identical to the single-window ``lag``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A (station, date) bucket with more rows than this is split into hourly
-# sub-buckets, so no single window task receives an oversized bucket.
-MAX_BUCKET_ROWS = 2_000_000
 
-
-def split_hot_buckets(
-    df: DataFrame, key: str, bucket: str, time_col: str, max_rows: int = MAX_BUCKET_ROWS
-) -> DataFrame:
-    """Add ``_sub_bucket``: the UTC hour of ``time_col`` for rows of
-    (key, bucket) groups holding more than ``max_rows`` rows, else -1.
-
-    Finding the hot groups is a hash aggregation with map-side combining; the
-    (usually empty) list of hot groups is small and joins by broadcast.
-    """
-    sizes = df.groupBy(key, bucket).agg(F.count("*").alias("_n"))
-    hot = sizes.filter(F.col("_n") > max_rows).select(key, bucket, F.lit(True).alias("_hot"))
-    flagged = df.join(hot, [key, bucket], "left")
-    hour = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(3600))
-    return flagged.withColumn(
-        "_sub_bucket", F.when(F.col("_hot"), hour).otherwise(F.lit(-1)).cast("bigint")
-    ).drop("_hot")
+def hour_bucket(time_col: str) -> Column:
+    """The UTC hour of an instant, counted from 1970: small enough a bucket
+    for one task, however busy a station is."""
+    return F.floor(F.unix_seconds(F.col(time_col)) / F.lit(3600))
 
 
 def with_previous(

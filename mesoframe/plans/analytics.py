@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mesoframe.functions.numeric import cents, exact_mean, ratio_half_away
 from mesoframe.functions.time import as_of_instant, instant_literal, previous_week
-from mesoframe.operators.sequence import split_hot_buckets, with_previous
+from mesoframe.operators.sequence import hour_bucket, with_previous
 from mesoframe.schemas import MEASURES
 
 
@@ -87,10 +87,10 @@ def measure_changes(
         cents(F.col(measure)).alias("value_cents"),
     )
     seq = with_previous(
-        split_hot_buckets(kept, "station_id", "obs_date", "observed_at"),
+        kept.withColumn("_hour", hour_bucket("observed_at")),
         key="station_id",
         order=["observed_at", "unique_key"],
-        bucket=["obs_date", "_sub_bucket"],
+        bucket="_hour",
         values=["value_cents"],
     )
     change = F.abs(F.col("value_cents") - F.col("prev_value_cents"))
@@ -247,12 +247,15 @@ def station_daily_summary(obs: DataFrame) -> DataFrame:
     return daily.select(*cols)
 
 
-def _mean_change(s: str, n: str, w: Window) -> Column:
-    """Exact difference of consecutive means, rounded half away from zero."""
+def mean_change(total: str, count: str, w: Window) -> Column:
+    """Exact difference of consecutive means, rounded half away from zero.
+
+    Sums and counts are multiplied as 18-digit decimals: the product of two
+    busy days does not fit a 64-bit integer.
+    """
+    s, n = F.col(total).cast("decimal(18,0)"), F.col(count).cast("decimal(18,0)")
     prev_s, prev_n = F.lag(s).over(w), F.lag(n).over(w)
-    num = F.col(s) * prev_n - prev_s * F.col(n)
-    den = F.col(n) * prev_n
-    return F.when((F.col(n) > 0) & (prev_n > 0), ratio_half_away(num, den))
+    return F.when((n > 0) & (prev_n > 0), ratio_half_away(s * prev_n - prev_s * n, n * prev_n))
 
 
 def daily_change(obs: DataFrame) -> DataFrame:
@@ -269,8 +272,8 @@ def daily_change(obs: DataFrame) -> DataFrame:
         "station_id",
         "station_name",
         "obs_date",
-        _mean_change("t_sum", "t_n", w).alias("temperature_change"),
-        _mean_change("h_sum", "h_n", w).alias("humidity_change"),
+        mean_change("t_sum", "t_n", w).alias("temperature_change"),
+        mean_change("h_sum", "h_n", w).alias("humidity_change"),
     )
 
 
@@ -345,25 +348,6 @@ SELECT unique_key, station_id, observed_at, wind_speed,
 FROM kept
 """
 
-# Written with the many-to-many join of every change to every stored row of
-# the station, as the report is defined, rather than the per-id rewrite.
-MAX_WIND_CHANGE_SQL = f"""
-WITH {RUN_INSTANT_CTE},
-kept AS (
-    SELECT o.* FROM observations o, run
-    WHERE o.observed_at >= run.as_of - INTERVAL 168 HOUR AND o.wind_speed IS NOT NULL
-),
-changes AS (
-    SELECT station_id,
-           abs(CAST(round(wind_speed * 100) AS BIGINT) - lag(CAST(round(wind_speed * 100) AS BIGINT))
-               OVER (PARTITION BY station_id ORDER BY observed_at, unique_key)) AS delta
-    FROM kept
-)
-SELECT w.station_name, max(c.delta) / 100.0 AS max_wind_change
-FROM changes c JOIN observations w ON c.station_id = w.station_id
-GROUP BY w.station_name
-"""
-
 MAX_CHANGE_BY_MEASURE_SQL = f"""
 WITH {RUN_INSTANT_CTE},
 kept AS (

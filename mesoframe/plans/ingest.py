@@ -42,10 +42,11 @@ from mesoframe.schemas import (
     FEATURE_COLUMNS,
     LOAD_COUNT_SCHEMA,
     OBSERVATION_COLUMNS,
+    REJECT_SCHEMA,
     STATION_COLUMNS,
 )
 from mesoframe.sources.tables import read_observations
-from mesoframe.session import path_exists
+from mesoframe.session import list_names, path_exists, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -316,6 +317,22 @@ def _ensure_table(spark: SparkSession, table_path: str) -> None:
         write_observations(empty(spark, OBSERVATION_SCHEMA), table_path, "overwrite")
 
 
+REJECT_KEY = ["response_seq", "feature_pos"]
+
+
+def add_rejects(rejects: DataFrame, path: str) -> None:
+    """Append the rejects that ``path`` does not hold yet."""
+    spark = rejects.sparkSession
+    rejects = rejects.dropDuplicates(REJECT_KEY)
+    if path_exists(spark, path):
+        stored = spark.read.schema(REJECT_SCHEMA).parquet(path).select(
+            *[F.col(c).alias(f"_{c}") for c in REJECT_KEY]
+        )
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in REJECT_KEY]
+        rejects = rejects.join(stored, same, "left_anti")
+    rejects.write.mode("append").parquet(path)
+
+
 def load_observations(
     spark: SparkSession,
     responses: DataFrame,
@@ -331,19 +348,22 @@ def load_observations(
 
     ``roster=None`` loads every requested station.  ``history`` holds rows
     stored outside ``table_path`` that count as already stored (for example a
-    read-only archive the table extends).  Rejects are appended to
+    read-only archive the table extends).  Rejects not stored yet are added to
     ``quarantine_path``, or replace its content when ``replace_rejects`` is
     set (a per-batch quarantine folder written again on a replay).  With
     ``rollup_path`` the daily rollup of the table is refreshed for the dates
-    that received rows.  Returns the load counts.
+    of the batch.  A load that stopped at any point converges when it is run
+    again.  Returns the load counts.
     """
     ours = responses if roster is None else roster_filter(responses, roster)
     with StagingArea(spark, "load") as area:
         decoded = area.stage(decode_responses(ours, missing), "decoded")
 
-        reject_rows(decoded).dropDuplicates(["response_seq", "feature_pos"]).write.mode(
-            "overwrite" if replace_rejects else "append"
-        ).parquet(quarantine_path)
+        if replace_rejects:
+            rejects = reject_rows(decoded).dropDuplicates(REJECT_KEY)
+            rejects.write.mode("overwrite").parquet(quarantine_path)
+        else:
+            add_rejects(reject_rows(decoded), quarantine_path)
 
         in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
         batch = area.stage(dedupe_first_wins(in_window), "batch")
@@ -356,13 +376,14 @@ def load_observations(
         counts = _staged_counts(decoded, batch, new_rows)
         if counts["n_inserted"] > 0:
             write_observations(new_rows, table_path, "append", counts["n_inserted"])
-            if rollup_path:
-                from mesoframe.plans.rollup import refresh_rollup
-
-                lo, hi = new_rows.agg(F.min("obs_date"), F.max("obs_date")).first()
-                refresh_rollup(_stored(spark, table_path, history), rollup_path, lo, hi)
         else:
             _ensure_table(spark, table_path)
+        if rollup_path and first is not None:
+            from mesoframe.plans.rollup import refresh_rollup
+
+            # Also when nothing is new: an earlier run may have stopped between
+            # its append and this refresh.
+            refresh_rollup(_stored(spark, table_path, history), rollup_path, first, last)
     log.info("loaded %s into %s", counts, table_path)
     return LoadResult(table_path, quarantine_path, counts)
 
@@ -445,34 +466,34 @@ def backfill_in_batches(
     """Replay saved responses run by run over consecutive response_seq ranges.
 
     Each run loads its range with :func:`load_observations`, so it reads the
-    table the previous run wrote.  A marker per finished run under
-    ``progress_path`` lets a restarted backfill resume at the first
-    unfinished run.  The final table equals one load of all responses.
+    table the previous run wrote.  A finished run leaves a marker named after
+    its range under ``progress_path``.  A restarted backfill cuts what lies
+    outside of the finished ranges into ``runs`` new ones, so it may use another
+    number of runs and takes in responses that arrived since.  The final table
+    equals one load of all responses.
     """
-    from mesoframe.session import write_marker
-
     if runs < 1:
         raise ValueError("runs must be at least 1")
-    low, high = responses.agg(F.min("response_seq"), F.max("response_seq")).first()
+    seq = F.col("response_seq")
+    for name in list_names(spark, progress_path):
+        first, _, last = name.removesuffix(".done").partition("_")
+        responses = responses.filter(~seq.between(int(first), int(last)))
+    low, high = responses.agg(F.min(seq), F.max(seq)).first()
     results: list[LoadResult] = []
     if low is None:
         _ensure_table(spark, table_path)
         return results
     width = (high - low) // runs + 1
-    for i in range(runs):
-        marker = f"{progress_path}/run-{i:05d}.done"
-        if path_exists(spark, marker):
-            continue
-        start, stop = low + i * width, low + (i + 1) * width
-        part = responses.filter(
-            (F.col("response_seq") >= start) & (F.col("response_seq") < stop)
-        )
+    for start in range(low, high + 1, width):
+        # Never beyond the newest response: later ones are not part of this run.
+        stop = min(start + width - 1, high)
+        part = responses.filter(seq.between(start, stop))
         results.append(
             load_observations(
                 spark, part, roster, table_path, quarantine_path, missing, history
             )
         )
-        write_marker(spark, marker, f"{start},{stop}")
+        write_marker(spark, f"{progress_path}/{start}_{stop}.done")
     return results
 
 

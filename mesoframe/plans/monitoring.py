@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mesoframe.functions.time import as_of_instant, instant_literal, utc_hour
-from mesoframe.operators.sequence import split_hot_buckets, with_previous
+from mesoframe.operators.sequence import hour_bucket
 
 
 
@@ -100,29 +100,66 @@ def reporting_gaps(obs: DataFrame, min_gap_hours: float = 6.0) -> DataFrame:
     """Periods longer than ``min_gap_hours`` between consecutive distinct
     observation instants of a station.
 
-    Rows are not made distinct first: a repeated instant follows its twin
-    with a zero gap, which never exceeds the threshold, and the gap after it
-    equals the gap between the distinct instants.  So the raw rows are
-    shuffled once, by the skew-safe previous-row lookup.
+    Instants are grouped into buckets as wide as the threshold, so a gap always
+    lies between the last instant of one bucket and the first of the next that
+    has any. Only those two instants per bucket are shuffled.
     """
-    rows = obs.select("station_id", "observed_at", "obs_date", "unique_key")
-    seq = with_previous(
-        split_hot_buckets(rows, "station_id", "obs_date", "observed_at"),
-        key="station_id",
-        order=["observed_at", "unique_key"],
-        bucket=["obs_date", "_sub_bucket"],
-        values=["observed_at"],
-    )
-    gap = _micros_between(F.col("prev_observed_at"), F.col("observed_at"))
     limit = int(round(min_gap_hours * 3_600_000_000))
-    return seq.filter(gap > F.lit(limit)).select(
+    width = F.lit(max(limit, 1))
+    micros = F.unix_micros(F.col("observed_at"))
+    buckets = obs.groupBy("station_id", (micros - F.pmod(micros, width)).alias("_bucket")).agg(
+        F.min("observed_at").alias("gap_end"), F.max("observed_at").alias("_last")
+    )
+    before = F.lag("_last").over(Window.partitionBy("station_id").orderBy("_bucket"))
+    gap = _micros_between(F.col("gap_start"), F.col("gap_end"))
+    return buckets.filter(F.col("_bucket").isNotNull()).withColumn("gap_start", before).filter(gap > F.lit(limit)).select(
         "station_id",
-        F.col("prev_observed_at").alias("gap_start"),
-        F.col("observed_at").alias("gap_end"),
+        "gap_start",
+        "gap_end",
         F.floor(gap / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"),
     )
 
 
+def stuck_sensor_periods(
+    obs: DataFrame, min_readings: int = 3, min_hours: float = 3.0
+) -> DataFrame:
+    """Longest unbroken sequences of one value per station and measure, with at
+    least ``min_readings`` readings that span at least ``min_hours``.
+
+    A sequence starts where the value differs from the one before.  Sequences
+    are first summed per UTC hour, so a busy station is spread over many tasks,
+    and those of neighbouring hours are joined where they go on.
+    """
+    measures = ("temperature", "wind_speed", "humidity")
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+    rows = obs.select("station_id", "observed_at", "unique_key", values).filter("value IS NOT NULL")
+    rows = rows.withColumn("_hour", hour_bucket("observed_at"))
+    inside = Window.partitionBy("station_id", "measure", "_hour").orderBy("observed_at", "unique_key")
+    # Within an hour, number the sequences by counting their starts.
+    starts = F.coalesce(F.lag("value").over(inside) != F.col("value"), F.lit(True)).cast("int")
+    runs = (
+        rows.withColumn("_starts", starts)
+        .withColumn("_run", F.sum("_starts").over(inside))
+        .groupBy("station_id", "measure", "_hour", "_run")
+        .agg(F.first("value").alias("value"), F.min("observed_at").alias("period_start"),
+             F.max("observed_at").alias("period_end"), F.count("*").alias("n_readings"))
+    )
+    across = Window.partitionBy("station_id", "measure").orderBy("_hour", "_run")
+    begins = F.coalesce(F.lag("value").over(across) != F.col("value"), F.lit(True)).cast("int")
+    whole = (
+        runs.withColumn("_begins", begins)
+        .withColumn("_period", F.sum("_begins").over(across))
+        .groupBy("station_id", "measure", "_period")
+        .agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"),
+             F.first("value").alias("value"), F.sum("n_readings").alias("n_readings"))
+    )
+    span = _micros_between(F.col("period_start"), F.col("period_end"))
+    long_enough = (F.col("n_readings") >= min_readings) & (span >= F.lit(int(round(min_hours * 3_600_000_000))))
+    return whole.filter(long_enough).select(
+        "station_id", "measure", "period_start", "period_end", "value", "n_readings"
+    )
+
+
 def station_name_history(obs: DataFrame) -> DataFrame:
     """Ids stored under two or more names, with when each name was used."""
     per_name = (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mesoframe.functions.numeric import cents, ratio_half_away
 from mesoframe.functions.time import as_of_instant, instant_literal, previous_week
+from mesoframe.plans.analytics import mean_change
 from mesoframe.schemas import MEASURES
 
 ROLLUP_KEYS = ["station_id", "obs_date", "station_name"]
@@ -167,19 +168,12 @@ def daily_change(rollup: DataFrame) -> DataFrame:
     day = _per_day(rollup)
     w = Window.partitionBy("station_id").orderBy("obs_date")
 
-    def change(s: str, n: str):
-        prev_s, prev_n = F.lag(s).over(w), F.lag(n).over(w)
-        num = F.col(s) * prev_n - prev_s * F.col(n)
-        return F.when(
-            (F.col(n) > 0) & (prev_n > 0), ratio_half_away(num, F.col(n) * prev_n)
-        )
-
     return day.select(
         "station_id",
         "station_name",
         "obs_date",
-        change("t_sum", "t_n").alias("temperature_change"),
-        change("h_sum", "h_n").alias("humidity_change"),
+        mean_change("t_sum", "t_n", w).alias("temperature_change"),
+        mean_change("h_sum", "h_n", w).alias("humidity_change"),
     )
 
 

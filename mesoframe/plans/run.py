@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,34 @@ def run_summary(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+#: Columns of a report row that say what it is about; the others are values.
+SUBJECT_COLUMNS = ("station_id", "station_name", "obs_date")
+
+
+def report_values(reports: dict[str, DataFrame]) -> DataFrame:
+    """One row per report row and value column: ``report``, the subject columns
+    (null where a report lacks one), ``measure``, and the number in ``value`` or
+    the instant in ``value_time``."""
+    parts = []
+    for name, report in reports.items():
+        kinds = dict(report.dtypes)
+        empty = {"station_id": "string", "station_name": "string", "obs_date": "date"}
+        subject = [F.col(c) if c in kinds else F.lit(None).cast(empty[c]).alias(c) for c in SUBJECT_COLUMNS]
+        values = []
+        for column, kind in kinds.items():
+            if column in SUBJECT_COLUMNS:
+                continue
+            instant = kind == "timestamp"
+            values.append(F.struct(
+                F.lit(column).alias("measure"),
+                (F.lit(None) if instant else F.col(column)).cast("double").alias("value"),
+                (F.col(column) if instant else F.lit(None)).cast("timestamp").alias("value_time"),
+            ))
+        part = report.select(F.lit(name).alias("report"), *subject, F.inline(F.array(*values)))
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fetch_and_ingest(
     spark: SparkSession,
     roster: DataFrame,

@@ -18,12 +18,13 @@ LOOKBACK_DAYS = 21
 
 def build_station_catalog(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
     """Decode catalog pages, save them as a CSV folder (overwriting) in
-    response order, and return the catalog as read back."""
+    response order, and return the catalog in that order."""
     # A global sort range-partitions the lines, so the part files, taken in
     # name order, list the catalog in response order.
     ordered = catalog_lines(pages).orderBy("response_seq", "feature_pos")
     write_station_csv(ordered.select(*STATION_COLUMNS), path)
-    return read_station_csv(spark, path)
+    # Reading the folder back would lose the order: part files are read by size.
+    return ordered.select(*STATION_COLUMNS)
 
 
 def sample_rank(seed: int) -> Column:

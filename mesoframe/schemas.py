@@ -88,21 +88,21 @@ CATALOG_PAGE_SCHEMA = StructType(
 # or JSON type decide acceptance are VARIANT, so one parse tells an absent key
 # (SQL NULL) from an explicit JSON null and a number from a string.
 OBS_BODY_DDL = (
-    "features ARRAY<STRUCT<"
+    "d STRUCT<features: ARRAY<STRUCT<"
     "geometry: VARIANT, "
     "properties: STRUCT<"
     "station: VARIANT, timestamp: STRING, "
-    "temperature: VARIANT, windSpeed: VARIANT, relativeHumidity: VARIANT>>>, "
+    "temperature: VARIANT, windSpeed: VARIANT, relativeHumidity: VARIANT>>>>, "
     "_corrupt_record STRING"
 )
 
 # GeoJSON body of a catalog page.
 CATALOG_BODY_DDL = (
-    "features ARRAY<STRUCT<"
+    "d STRUCT<features: ARRAY<STRUCT<"
     "geometry: VARIANT, "
     "properties: STRUCT<"
     "stationIdentifier: STRING, name: STRING, latitude: VARIANT, longitude: VARIANT, "
-    "timeZone: STRING, elevation: VARIANT>>>, "
+    "timeZone: STRING, elevation: VARIANT>>>>, "
     "_corrupt_record STRING"
 )
 

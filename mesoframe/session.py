@@ -24,6 +24,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # JSON allows a key twice; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Parquet output partitioned by obs_date replaces only the partitions a
     # job writes when it overwrites (used by idempotent micro-batch sinks).
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -69,6 +71,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (used to record finished job steps)."""
     jvm = spark.sparkContext._jvm

@@ -37,17 +37,9 @@ def daily_humidity_range(stream: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_counts(stream: DataFrame) -> DataFrame:
     """Streaming: rows and temperature readings per station and UTC hour.
-
-    Without ``watermark`` every hour stays in state and late rows always
-    count.  With a watermark (for example ``"3 days"``) hours older than the
-    latest event time minus the delay are finalised and dropped from state,
-    and rows arriving later than that are ignored: bounded state for
-    unbounded streams, at the price of exactness for very late rows.
-    """
-    if watermark:
-        stream = stream.withWatermark("observed_at", watermark)
+    Every hour stays in state, so late rows always count."""
     per_hour = stream.groupBy("station_id", F.window("observed_at", "1 hour")).agg(
         F.count("*").alias("n_observations"),
         F.count("temperature").alias("n_temperature"),

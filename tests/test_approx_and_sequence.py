@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mesoframe.operators.sequence import split_hot_buckets, with_previous
+from mesoframe.operators.sequence import hour_bucket, with_previous
 from mesoframe.plans import monitoring
 from mesoframe.sources.tables import read_observations
 from tests.conftest import data_root
@@ -86,7 +86,7 @@ def test_with_previous_equals_plain_lag(spark):
     )
 
 
-def test_hot_buckets_are_split_and_results_unchanged(spark):
+def test_hour_buckets_spread_a_busy_station_and_keep_results(spark):
     rng = random.Random(11)
     rows = []
     for i in range(4000):
@@ -100,11 +100,9 @@ def test_hot_buckets_are_split_and_results_unchanged(spark):
     df = spark.createDataFrame(rows, "key string, day int, t long, tie long, v int").withColumn(
         "ts", F.timestamp_seconds("t")
     )
-    split = split_hot_buckets(df, "key", "day", "ts", max_rows=100)
-    n_sub = split.filter(F.col("key") == "hot").select("_sub_bucket").distinct().count()
-    assert n_sub > 1
-    assert split.filter(F.col("key") != "hot").select("_sub_bucket").distinct().collect()[0][0] == -1
-    got = with_previous(split, "key", ["ts", "tie"], ["day", "_sub_bucket"], ["v"])
+    hourly = df.withColumn("hour", hour_bucket("ts"))
+    assert hourly.filter(F.col("key") == "hot").select("hour").distinct().count() > 1
+    got = with_previous(hourly, "key", ["ts", "tie"], "hour", ["v"])
     w = Window.partitionBy("key").orderBy("ts", "tie")
     want = df.withColumn("prev_v", F.lag("v").over(w))
     cols = ["key", "t", "tie", "v", "prev_v"]

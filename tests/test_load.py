@@ -97,6 +97,43 @@ def test_backfill_resumes_at_first_unfinished_run(spark):
     assert ingest.backfill_in_batches(*args) == []
 
 
+def test_backfill_takes_in_responses_that_arrive_later(spark):
+    responses = _responses(spark)
+    whole = session.fresh_path(spark, "t")
+    _load(spark, responses, whole)
+    half = responses.agg(F.expr("percentile_approx(response_seq, 0.5)")).first()[0]
+    table = session.fresh_path(spark, "t")
+    rest = (_roster(spark), table, session.fresh_path(spark, "q"))
+    ingest.backfill_in_batches(spark, responses.filter(F.col("response_seq") <= half), *rest, 3, table + "-progress")
+    # Resumed with more responses and another number of runs.
+    ingest.backfill_in_batches(spark, responses, *rest, 2, table + "-progress")
+    assert _table(spark, table) == _table(spark, whole)
+
+
+def test_a_repeated_load_adds_no_rejects(spark):
+    # Made-up bodies that are cut off.
+    responses = _responses(spark).withColumn("body", F.lit('{"features": ['))
+    table, quarantine = session.fresh_path(spark, "t"), session.fresh_path(spark, "q")
+    for _ in range(2):
+        ingest.load_observations(spark, responses, _roster(spark), table, quarantine)
+        rejects = spark.read.parquet(quarantine)
+        assert rejects.count() == rejects.dropDuplicates(["response_seq", "feature_pos"]).count() > 0
+
+
+def test_rollup_catches_up_after_a_stop(spark):
+    """A load that stopped after its append leaves the rollup behind; running it
+    again brings it up to date although nothing is new."""
+    from mesoframe.plans import rollup
+
+    responses, table = _responses(spark), session.fresh_path(spark, "t")
+    _load(spark, responses, table)
+    path = session.fresh_path(spark, "rollup")
+    ingest.load_observations(
+        spark, responses, _roster(spark), table, session.fresh_path(spark, "q"), rollup_path=path)
+    stored = spark.read.parquet(path)
+    assert rollup.total_records(stored).first()[0] == len(_table(spark, table))
+
+
 def test_first_arrival_wins_and_corrections_are_ignored(spark):
     responses = _responses(spark)
     table = session.fresh_path(spark, "t")

@@ -19,7 +19,6 @@ CASES = [
     (jobs.weekly_mean_temperature, analytics.WEEKLY_MEAN_TEMPERATURE_SQL, False),
     (jobs.weekly_mean_temperature_by_id, analytics.WEEKLY_MEAN_TEMPERATURE_BY_ID_SQL, False),
     (jobs.wind_changes, analytics.WIND_CHANGES_SQL, False),
-    (jobs.max_wind_change, analytics.MAX_WIND_CHANGE_SQL, False),
     (jobs.max_change_by_measure, analytics.MAX_CHANGE_BY_MEASURE_SQL, False),
     (jobs.daily_humidity_range, analytics.DAILY_HUMIDITY_RANGE_SQL, False),
     (jobs.daily_humidity_top10, analytics.DAILY_HUMIDITY_TOP10_SQL, True),

@@ -63,9 +63,7 @@ def test_restart_does_not_double_count(spark, tmp_path, chunks, name, batch):
     assert _rows(result) == _rows(batch(obs.select(*OBSERVATION_COLUMNS)))
 
 
-def test_hourly_counts_with_watermark(spark, tmp_path, chunks):
-    """A watermark bounds state; with a delay longer than the data's lateness
-    the result still equals the exact hourly counts."""
+def test_hourly_counts_keep_late_rows(spark, tmp_path, chunks):
     obs, parts = chunks
     source = str(tmp_path / "source")
     os.makedirs(source)
@@ -75,10 +73,8 @@ def test_hourly_counts_with_watermark(spark, tmp_path, chunks):
                 os.link(os.path.join(part, f), os.path.join(source, f"{os.path.basename(part)}-{f}"))
     base = session.fresh_path(spark, "stream-hourly")
     stream = runner.file_stream(spark, source, OBSERVATION_SCHEMA, max_files_per_trigger=1)
-    plan_df = aggregates.hourly_counts(stream, watermark="400 days")
-    assert "EventTimeWatermark" in plan_df._jdf.queryExecution().logical().toString()
     got = aggregates.run_aggregate(
-        "hourly_counts", stream, base + "/checkpoint", base + "/log", watermark="400 days"
+        "hourly_counts", stream, base + "/checkpoint", base + "/log"
     )
     want = (
         obs.groupBy("station_id", F.window("observed_at", "1 hour"))
