@@ -150,7 +150,7 @@ def links_within(members: DataFrame, percent: int) -> DataFrame:
         split = None if low == high else int((group["block"] == low).sum())
         found = confirmed(sets, signatures, percent, split)
         ids = group["set_id"]
-        return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]})
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype=object)
 
     return pairs.groupBy("cluster", "low", "high").applyInPandas(linked, "a binary, b binary")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +130,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     def count(key: tuple, texts: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         found = counted_grams(texts, set(listed["doc_id"]))
-        return pd.DataFrame({"batch": key[0], "gram": list(found), "c": list(found.values())})
+        return pd.DataFrame({
+            "batch": key[0], "gram": np.array(list(found), object), "c": np.array(list(found.values()), "int64")})
 
     held = stage(
         texts.groupBy("batch").cogroup(listed.groupBy("batch")).applyInPandas(count, "batch int, gram string, c long"),
@@ -152,7 +154,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             words = (text or "").split()
             length = sum(map(len, words)) + len(words)
             out.append(math.exp(-sum(map(known.__getitem__, words)) / length) if words else None)
-        return pd.DataFrame({"doc_id": texts["doc_id"], "lang": texts["lang"], "perplexity": out})
+        return pd.DataFrame({"doc_id": texts["doc_id"], "lang": texts["lang"].to_numpy(object), "perplexity": out})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = texts.groupBy("batch").cogroup(scores.groupBy("batch")).applyInPandas(
