@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mesoframe.llm.sharding import numbered
+from mesoframe.operators.stage import stage
 
 LENGTHS = (2048, 4096, 8192)
 #: Documents packed together.
@@ -87,7 +88,8 @@ def pack(docs: DataFrame, size: str = "n_tokens", lengths=LENGTHS) -> DataFrame:
     room but keep a row. Repeated rows are packed one by one.
     """
     rows = docs.select("doc_id", F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
-    rows = numbered(rows, ["doc_id", "size"]).withColumn("group", F.floor(F.col("row_number") / GROUP))
+    # Sizes may be costly, and sorting reads them twice.
+    rows = numbered(stage(rows, "sizes"), ["doc_id", "size"]).withColumn("group", F.floor(F.col("row_number") / GROUP))
 
     def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row_number", ignore_index=True)

@@ -20,7 +20,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pandas as pd
 import regex
@@ -36,7 +36,7 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUNS = regex.compile(f"[^{_SPACE}]+")
 #: Separators that str.split() drops although the tokenizer reads them as text.
-_TEXT_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_TEXT_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _IS_SPACE = regex.compile(f"[{_SPACE}]")
 
 
@@ -153,13 +153,20 @@ class WordCounts(dict):
         self.pieces = pieces
 
     def __missing__(self, run: str) -> int:
-        found = self.pieces.count(run) if run.isalpha() else sum(map(self.pieces.count, _PIECES.findall(run)))
+        if run.isalpha():
+            found = self.pieces.count(run)
+        elif run[-1] in ".,;:" and run[-2:-1].isalpha():
+            # Punctuation after a letter is a piece of its own.
+            found = self[run[:-1]] + self.pieces.count(run[-1])
+        else:
+            found = sum(map(self.pieces.count, _PIECES.findall(run)))
         if len(self) < CACHE_ENTRIES and len(run) < 100:
             self[run] = found
         return found
 
     def chunk_map(self, chunk: str) -> ChunkMap:
-        runs = _RUNS.findall(chunk) if _TEXT_SEPARATORS.search(chunk) else chunk.split()
+        odd = any(separator in chunk for separator in _TEXT_SEPARATORS)
+        runs = _RUNS.findall(chunk) if odd else chunk.split()
         if len(runs) == 1 and len(runs[0]) == len(chunk):
             return ChunkMap(chunk)
         head = "" if not runs or _IS_SPACE.match(chunk[0]) else runs.pop(0)
@@ -184,15 +191,16 @@ class TextCounter:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         ranks = {pair: i for i, pair in enumerate(merges)}
         self.words = WordCounts(PieceTransducer(ranks, {*model["vocab"]}, model["end_of_word_suffix"]))
-        special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
-        self.special = regex.compile("|".join(special)) if special else None
+        self.special = [t["content"] for t in spec["added_tokens"]]
 
     def count(self, text: str | None) -> int:
         """Tokens of a text; a null text is empty. Strings of special tokens
         inside the text count as one token each."""
         if not text:
             return 0
-        parts = self.special.split(text) if self.special else [text]
+        parts = [text]
+        if any(token in text for token in self.special):
+            parts = regex.split("|".join(map(regex.escape, self.special)), text)
         return len(parts) - 1 + sum(map(self.count_plain, parts))
 
     def count_plain(self, text: str) -> int:
@@ -205,6 +213,12 @@ class TextCounter:
         return self.words[whole.head] + whole.inner + self.words[whole.tail or ""]
 
 
+@lru_cache(maxsize=1)
+def text_counter(vocabulary: str) -> TextCounter:
+    """The counter of a worker process, which keeps what earlier tasks compiled."""
+    return TextCounter(vocabulary)
+
+
 def token_count(text: Column, vocabulary_path: str) -> Column:
     """Tokens of a text column for a lower-casing byte-pair vocabulary file."""
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -212,7 +226,7 @@ def token_count(text: Column, vocabulary_path: str) -> Column:
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TextCounter(vocabulary)
+        counter = text_counter(vocabulary)
         # The transitions are many small objects that are never garbage, and
         # looking through them again and again takes longer than counting.
         gc.disable()
