@@ -36,23 +36,26 @@ class CoverTree:
     """
 
     def __init__(self, points: np.ndarray):
-        self.points = points
-        self.centre, self.radius, self.first, self.last = [0], [0.0], [0], [0]
+        #: Single precision is enough to tell which pairs to confirm.
+        self.small = points.astype(np.float32)
+        # The root may have to reach across the whole sphere.
+        self.centre, self.radius, self.first, self.last = [0], [2.0], [0], [0]
         waiting = [(0, np.arange(len(points)), 1.0)]
         while waiting:
             node, members, spacing = waiting.pop()
-            centre = points[self.centre[node]]
-            self.radius[node] = float(np.sqrt(((points[members] - centre) ** 2).sum(axis=1).max()))
             if len(members) == 1:
                 continue
             self.first[node] = len(self.centre)
             while len(members):
-                away = ((points[members] - points[members[0]]) ** 2).sum(axis=1)
-                near = away <= spacing**2
+                away = np.sqrt(np.maximum(0, 2 - 2 * (self.small[members] @ self.small[members[0]])))
+                near = away <= spacing
                 near[0] = True
                 waiting.append((len(self.centre), members[near], spacing / 2))
-                for values, value in ((self.centre, members[0]), (self.radius, 0.0), (self.first, 0), (self.last, 0)):
-                    values.append(value)
+                self.centre.append(members[0])
+                # Rounding is far below this margin.
+                self.radius.append(float(away[near].max()) + 1e-3 if near.sum() > 1 else 0.0)
+                self.first.append(0)
+                self.last.append(0)
                 members = members[~near]
             self.last[node] = len(self.centre)
         self.centre, self.first, self.last = map(np.array, (self.centre, self.first, self.last))
@@ -70,19 +73,21 @@ def close_pairs(left: CoverTree, right: CoverTree, reach: float):
     """Yields arrays of the point pairs no further apart than ``reach``.
 
     Over one tree with itself, a pair is found in both directions, and each
-    point with itself.
+    point with itself. A node's first child has the same centre, so its distance
+    is handed down instead of being computed again.
     """
-    waiting = [(np.zeros(1, int), np.zeros(1, int))]
+    waiting = [(np.zeros(1, int), np.zeros(1, int), np.full(1, np.nan, np.float32))]
     while waiting:
-        a, b = waiting.pop()
+        a, b, apart = waiting.pop()
         if len(a) > FRONTIER:
             half = len(a) // 2
-            waiting += [(a[:half], b[:half]), (a[half:], b[half:])]
+            waiting += [(a[:half], b[:half], apart[:half]), (a[half:], b[half:], apart[half:])]
             continue
-        gap = left.points[left.centre[a]] - right.points[right.centre[b]]
-        apart = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+        new = np.flatnonzero(np.isnan(apart))
+        dots = np.einsum("ij,ij->i", left.small[left.centre[a[new]]], right.small[right.centre[b[new]]])
+        apart[new] = np.sqrt(np.maximum(0, 2 - 2 * dots))
         near = apart <= left.radius[a] + right.radius[b] + reach
-        a, b = a[near], b[near]
+        a, b, apart = a[near], b[near], apart[near]
         inner_a, inner_b = left.last[a] > 0, right.last[b] > 0
         done = ~inner_a & ~inner_b
         if done.any():
@@ -92,10 +97,12 @@ def close_pairs(left: CoverTree, right: CoverTree, reach: float):
         open_b = inner_b & ~open_a
         if open_a.any():
             at, children = left.expanded(a[open_a])
-            waiting.append((children, b[open_a][at]))
+            known = np.where(children == left.first[a[open_a]][at], apart[open_a][at], np.float32(np.nan))
+            waiting.append((children, b[open_a][at], known))
         if open_b.any():
             at, children = right.expanded(b[open_b])
-            waiting.append((a[open_b][at], children))
+            known = np.where(children == right.first[b[open_b]][at], apart[open_b][at], np.float32(np.nan))
+            waiting.append((a[open_b][at], children, known))
 
 
 def linked_within(vectors: np.ndarray, copies: np.ndarray, split: int | None, least: float):
@@ -107,7 +114,7 @@ def linked_within(vectors: np.ndarray, copies: np.ndarray, split: int | None, le
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     units = vectors / norms[:, None]
     # A little more than the exact distance; the cosine decides in the end.
-    reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-7
+    reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-3
     counts, lows, highs = np.zeros(len(vectors), np.int64), [], []
     if split is None:
         trees, offset = (CoverTree(units),) * 2, 0

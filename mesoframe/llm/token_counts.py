@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: Characters of one chunk.
 CHUNK_CHARS = 1 << 16
 #: Remembered words and transitions per worker; the memory is emptied when full.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
