@@ -34,8 +34,9 @@ LENGTH = CHUNKS * CHUNK_LENGTH
 #: Pairs of a cluster that differ in more places are not compared in full. The
 #: index promises all pairs up to 15; this catches most of those beyond as well.
 MOST_DIFFERENT = 21
-#: Classes of one block. A task compares two blocks.
-BLOCK = 1000
+#: Classes of one block, and about how much text they may hold together. A task
+#: compares two blocks.
+BLOCK, BLOCK_BYTES = 1000, 32_000_000
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -111,16 +112,12 @@ def confirmed(sets: list[np.ndarray], signatures: np.ndarray, percent: int, spli
         found = np.flatnonzero((apart <= MOST_DIFFERENT) & fits)
         near.append(np.column_stack([apart[found], np.full(len(found), i), found + others.start]))
     near = np.concatenate(near) if near else np.empty((0, 3), int)
-    members: dict[int, frozenset] = {}
     for _, i, j in near[np.argsort(near[:, 0], kind="stable")].tolist():
         a, b = root(i), root(j)
         if a == b:
             continue
-        for k in (i, j):
-            if k not in members:
-                members[k] = frozenset(sets[k].tolist())
-        common = len(members[i] & members[j])
-        if 100 * common >= percent * (len(members[i]) + len(members[j]) - common):
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if 100 * common >= percent * (sizes[i] + sizes[j] - common):
             roots[max(a, b)] = min(a, b)
             links.append((i, j))
     return links
@@ -129,11 +126,12 @@ def confirmed(sets: list[np.ndarray], signatures: np.ndarray, percent: int, spli
 def links_within(members: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) within clusters.
 
-    ``members`` has ``cluster``, ``set_id`` and ``text``. A cluster of more than
-    BLOCK classes is cut into blocks by hash, and each pair of blocks is a task
-    of its own.
+    ``members`` has ``cluster``, ``set_id`` and ``text``. A cluster too
+    large for one block is cut into blocks by hash, and each pair of blocks is a
+    task of its own.
     """
-    sized = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    needed = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    sized = members.groupBy("cluster").agg(F.ceil(needed).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (
@@ -145,7 +143,7 @@ def links_within(members: DataFrame, percent: int) -> DataFrame:
     def linked(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         group = group.sort_values(["block", "set_id"], ignore_index=True)
-        sets = [shingle_set(t) for t in group["text"]]
+        sets = [shingle_set(t) for t in group.pop("text")]
         signatures = np.stack([signature(s, LENGTH) for s in sets])
         split = None if low == high else int((group["block"] == low).sum())
         found = confirmed(sets, signatures, percent, split)

@@ -17,7 +17,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 250_000:
+        if len(self) > 60_000:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found

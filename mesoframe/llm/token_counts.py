@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 #: Characters of one chunk.
 CHUNK_CHARS = 1 << 16
-#: Remembered words and transitions per worker; the memory is emptied when full.
-CACHE_ENTRIES = 400_000
+#: Remembered words per worker.
+KNOWN_WORDS = 300_000
+#: Compiled transitions per worker; they are forgotten when there are more.
+TRANSITIONS = 100_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -62,10 +64,15 @@ class PieceTransducer:
         self.merges = {a + b: (rank, a, b) for (a, b), rank in reversed(ranks.items())}
         self.prefixes = {t[:i] for t in tokens for i in range(1, len(t))}
         self.symbols = byte_symbols()
+        self.states: dict[tuple, tuple] = {}
         self.forget()
 
     def forget(self) -> None:
         """Empty the compiled transitions; they are rebuilt as texts need them."""
+        # States refer to each other, so only this frees them at once.
+        for _, moves, ends in self.states.values():
+            moves.clear()
+            ends.clear()
         self.stands: dict[tuple[str, str], bool] = {}
         self.moved = 0
         #: Per state: what it holds, its transitions, and what ends a piece there.
@@ -118,7 +125,7 @@ class PieceTransducer:
 
     def count(self, piece: str) -> int:
         """Tokens of one piece."""
-        if self.moved > CACHE_ENTRIES:
+        if self.moved > TRANSITIONS:
             self.forget()
         # Printable ASCII characters stand for themselves.
         symbols = piece if piece.isascii() and piece.isprintable() else [self.symbols[b] for b in piece.encode()]
@@ -160,7 +167,7 @@ class WordCounts(dict):
             found = self[run[:-1]] + self.pieces.count(run[-1])
         else:
             found = sum(map(self.pieces.count, _PIECES.findall(run)))
-        if len(self) < CACHE_ENTRIES and len(run) < 100:
+        if len(self) < KNOWN_WORDS and len(run) < 100:
             self[run] = found
         return found
 
