@@ -438,38 +438,43 @@ def approx_busiest_stations(spark, tables_dir, k=10) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 
-def _stream_observations(spark, tables_dir, aggregate: str) -> DataFrame:
+# ``state_path`` names the folder of a stream's checkpoint and output. A job that
+# is called again with the same one goes on where it stopped and reads only new
+# files; without it, a job starts afresh.
+
+
+def _stream_observations(spark, tables_dir, aggregate: str, state_path: str | None) -> DataFrame:
     from mesoframe.schemas import OBSERVATION_SCHEMA
     from mesoframe.streaming import aggregates, runner
 
     t = _tables(spark, tables_dir)
     runner.prepare(spark)
     stream = runner.file_stream(spark, t.path("observations"), OBSERVATION_SCHEMA)
-    base = session.fresh_path(spark, f"stream-{aggregate}")
+    base = state_path or session.fresh_path(spark, f"stream-{aggregate}")
     return aggregates.run_aggregate(aggregate, stream, base + "/checkpoint", base + "/log")
 
 
-def streaming_station_counts(spark, tables_dir) -> DataFrame:
+def streaming_station_counts(spark, tables_dir, state_path=None) -> DataFrame:
     """Running row count per station over the table read as a stream."""
-    return _stream_observations(spark, tables_dir, "station_counts")
+    return _stream_observations(spark, tables_dir, "station_counts", state_path)
 
 
-def streaming_latest_observation(spark, tables_dir) -> DataFrame:
+def streaming_latest_observation(spark, tables_dir, state_path=None) -> DataFrame:
     """Running latest instant per station over the table read as a stream."""
-    return _stream_observations(spark, tables_dir, "latest_observation")
+    return _stream_observations(spark, tables_dir, "latest_observation", state_path)
 
 
-def streaming_daily_humidity_range(spark, tables_dir) -> DataFrame:
+def streaming_daily_humidity_range(spark, tables_dir, state_path=None) -> DataFrame:
     """Running daily humidity range per name over the table read as a stream."""
-    return _stream_observations(spark, tables_dir, "daily_humidity_range")
+    return _stream_observations(spark, tables_dir, "daily_humidity_range", state_path)
 
 
-def streaming_hourly_counts(spark, tables_dir) -> DataFrame:
+def streaming_hourly_counts(spark, tables_dir, state_path=None) -> DataFrame:
     """Hourly event-time counts per station over the table read as a stream."""
-    return _stream_observations(spark, tables_dir, "hourly_counts")
+    return _stream_observations(spark, tables_dir, "hourly_counts", state_path)
 
 
-def streaming_reject_counts(spark, tables_dir) -> DataFrame:
+def streaming_reject_counts(spark, tables_dir, state_path=None) -> DataFrame:
     """Running reject count per reason over responses read as a stream."""
     from mesoframe.schemas import OBS_RESPONSE_SCHEMA
     from mesoframe.streaming import ingest as stream_ingest
@@ -478,13 +483,13 @@ def streaming_reject_counts(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
     runner.prepare(spark)
     stream = runner.file_stream(spark, t.path("obs_responses"), OBS_RESPONSE_SCHEMA)
-    base = session.fresh_path(spark, "stream-rejects")
+    base = state_path or session.fresh_path(spark, "stream-rejects")
     return stream_ingest.reject_counts_stream(
         stream, base + "/quarantine", base + "/counts", base + "/checkpoint"
     )
 
 
-def streaming_ingest(spark, tables_dir, missing="zero", table_path=None) -> DataFrame:
+def streaming_ingest(spark, tables_dir, missing="zero", table_path=None, state_path=None) -> DataFrame:
     """Load responses as a stream into a table extending the stored history."""
     from mesoframe.schemas import OBS_RESPONSE_SCHEMA
     from mesoframe.streaming import ingest as stream_ingest
@@ -492,8 +497,8 @@ def streaming_ingest(spark, tables_dir, missing="zero", table_path=None) -> Data
 
     t = _tables(spark, tables_dir)
     runner.prepare(spark)
-    target, history = _target(spark, t, table_path)
-    base = session.fresh_path(spark, "stream-ingest")
+    base = state_path or session.fresh_path(spark, "stream-ingest")
+    target, history = _target(spark, t, table_path or base + "/observations")
     stream = runner.file_stream(spark, t.path("obs_responses"), OBS_RESPONSE_SCHEMA)
     stream_ingest.ingest_stream(
         stream,

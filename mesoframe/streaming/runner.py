@@ -20,6 +20,8 @@ from mesoframe.session import is_file, path_exists
 from mesoframe.sources.tables import empty
 
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: About how much input one micro-batch takes, so a long backlog is worked off in steps.
+BATCH_BYTES = 64 << 30
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -36,11 +38,14 @@ def file_stream(
     """A Parquet folder (or single file) read as a stream, in file order.
 
     A file source watches a folder; a single-file table is read by watching
-    its folder with a filter on the file name.
+    its folder with a filter on the file name. A micro-batch takes about
+    BATCH_BYTES, or ``max_files_per_trigger`` files if that is given.
     """
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).load(folder)

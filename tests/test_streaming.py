@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mesoframe import session
+from mesoframe import jobs, session
 from mesoframe.plans import analytics, validation
 from mesoframe.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from mesoframe.sources.tables import read_observations
@@ -82,3 +82,17 @@ def test_hourly_counts_keep_late_rows(spark, tmp_path, chunks):
         .select("station_id", F.col("window.start").alias("window_start"), "n_observations", "n_temperature")
     )
     assert _rows(got) == _rows(want)
+
+
+def test_job_resumes_with_its_state(spark, tmp_path):
+    """A job called again reads only new files and counts no row twice."""
+    table = str(tmp_path / "tables" / "observations.parquet")
+    state = str(tmp_path / "state")
+    obs = read_observations(spark, os.path.join(data_root(), "sf0.001", "observations.parquet"))
+    even = F.pmod(F.xxhash64("unique_key"), F.lit(2)) == 0
+    for part in (obs.filter(even), obs.filter(~even)):
+        part.coalesce(1).write.mode("append").parquet(table)
+        counts = jobs.streaming_station_counts(spark, str(tmp_path / "tables"), state_path=state)
+        assert _rows(counts) == _rows(validation.station_counts(spark.read.parquet(table)))
+    log = spark.read.parquet(state + "/log")
+    assert log.select("batch_id").distinct().count() == 2
