@@ -120,6 +120,11 @@ def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchor, digest, place = map(np.concatenate, zip(*found))
         order = np.lexsort((place, doc, digest, anchor))
         doc, anchor, digest, place = doc[order], anchor[order], digest[order], place[order]
+        if len(doc):
+            # Rows equal in id and text give equal segments, which count once.
+            new = np.concatenate([[True], (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
+                                  | (digest[1:] != digest[:-1]) | (anchor[1:] != anchor[:-1])])
+            doc, anchor, digest, place = doc[new], anchor[new], digest[new], place[new]
         same = (anchor[1:] == anchor[:-1]) & (digest[1:] == digest[:-1])
         later = np.concatenate([[False], same]) if len(doc) else np.empty(0, bool)
         spread = scrambled((place ^ (doc << 20)).view(np.uint64)).view(np.int64)
