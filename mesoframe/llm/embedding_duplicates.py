@@ -26,6 +26,8 @@ from mesoframe.operators.stage import stage
 BLOCK = 3000
 #: Node pairs examined at once.
 FRONTIER = 1 << 15
+#: Distances in single precision are off by less than this.
+ROUNDING = 1e-3
 
 
 class CoverTree:
@@ -46,14 +48,20 @@ class CoverTree:
             if len(members) == 1:
                 continue
             self.first[node] = len(self.centre)
+            if spacing < ROUNDING:
+                # No distance tells these apart, as with multiples of one vector.
+                self.centre += members.tolist()
+                for values in (self.radius, self.first, self.last):
+                    values += [0] * len(members)
+                self.last[node] = len(self.centre)
+                continue
             while len(members):
                 away = np.sqrt(np.maximum(0, 2 - 2 * (self.small[members] @ self.small[members[0]])))
                 near = away <= spacing
                 near[0] = True
                 waiting.append((len(self.centre), members[near], spacing / 2))
                 self.centre.append(members[0])
-                # Rounding is far below this margin.
-                self.radius.append(float(away[near].max()) + 1e-3 if near.sum() > 1 else 0.0)
+                self.radius.append(float(away[near].max()) + ROUNDING if near.sum() > 1 else 0.0)
                 self.first.append(0)
                 self.last.append(0)
                 members = members[~near]
@@ -114,7 +122,7 @@ def linked_within(vectors: np.ndarray, copies: np.ndarray, split: int | None, le
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     units = vectors / norms[:, None]
     # A little more than the exact distance; the cosine decides in the end.
-    reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-3
+    reach = np.sqrt(max(0.0, 2 - 2 * least)) + ROUNDING
     counts, lows, highs = np.zeros(len(vectors), np.int64), [], []
     if split is None:
         trees, offset = (CoverTree(units),) * 2, 0

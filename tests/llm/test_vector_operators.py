@@ -41,6 +41,17 @@ def test_linked_vectors_equal_all_pairs(spark, monkeypatch, block):
     assert [r["component_id"] for r in found] == group.tolist() + [r[0] for r in rows[300:]]
 
 
+def test_scaled_copies_are_linked(spark):
+    rng = np.random.default_rng(3)
+    directions = rng.standard_normal((3, 16))
+    # Not powers of two, so that the directions differ by rounding as well.
+    rows = [(i, (directions[i % 3] * (1 + i / 7)).tolist(), 0, "x") for i in range(60)]
+    rows += [(60, [1.0, 0.0], 0, "x"), (61, [2.0, 0.0], 0, "x")]
+    found = embedding_duplicates.linked_vectors(spark.createDataFrame(rows, ROWS)).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in found] == [19] * 60 + [1] * 2
+    assert [r["component_id"] for r in found] == [i % 3 for i in range(60)] + [60] * 2
+
+
 def test_nearest_vectors_by_recall(spark):
     frame = spark.createDataFrame(_vectors(), ROWS)
     found = nearest.nearest(frame, frame.filter("vec_id % 20 = 0"), k=20).toPandas()
