@@ -10,6 +10,11 @@ batches by a hash. A batch asks for each n-gram that it holds once, the counts
 are joined to those requests by n-gram, and the answers return to the batch,
 where every document is scored. Documents of a language are rejected beyond a
 high quantile of the perplexity of that language's trusted documents.
+
+Text that repeats ordinary words reads well word by word. So each document is
+scored a second time by a model that also learns which word follows which as it
+reads the document. Repetition makes this adapted perplexity very low, and
+documents far below that of trusted ones are rejected too.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ QUANTILE = 0.99
 #: How far beyond that quantile a document may lie. Junk lies far beyond; clean
 #: documents with rare names or numbers do not.
 MARGIN = 2.5
+#: How many times lower than the opposite quantile the adapted perplexity may be.
+LOW_MARGIN = 2
 #: Probability of a character that trusted text never shows.
 UNSEEN = 1e-6
 
@@ -56,6 +63,30 @@ def counted_grams(texts: pd.DataFrame, trusted_ids: set) -> dict[str, int]:
     return found
 
 
+def adapted_score(words: list[str], known: dict[str, float]) -> float:
+    """Log-probability of a text if its own word pairs so far are learnt from.
+
+    ``known`` has the log-probability of each word by itself. The more often a
+    word was followed by the same ones, the more its pairs count (Witten-Bell).
+    """
+    total, times, kinds, pairs, before = 0.0, {}, {}, {}, None
+    for word in words:
+        score, seen, again = known[word], times.get(before, 0), pairs.get((before, word), 0)
+        if seen:
+            different = kinds[before]
+            if again:
+                score = math.log((again + different * math.exp(score)) / (seen + different))
+            else:
+                score += math.log(different / (seen + different))
+        total += score
+        times[before] = seen + 1
+        pairs[before, word] = again + 1
+        if not again:
+            kinds[before] = kinds.get(before, 0) + 1
+        before = word
+    return total
+
+
 def discounts(counts: DataFrame) -> dict[int, tuple[float, float, float]]:
     """Discounts of counts 1, 2, and 3 or more, for each length of n-grams."""
     seen = {(r["n"], r["c"]): r["times"] for r in counts.filter("c <= 4").groupBy("n", "c").agg(
@@ -114,7 +145,8 @@ def log_probabilities(wanted: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` and ``trusted`` for every row.
+    """``doc_id``, ``lang``, ``perplexity``, ``adapted`` perplexity and
+    ``trusted`` for every row.
 
     ``trusted`` lists the ``doc_id`` of the documents that the model learns
     from; all of them are counted. Texts without words have no perplexity.
@@ -149,37 +181,42 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 found = self[word] = sum(map(by_gram.__getitem__, grams(word)))
                 return found
 
-        known, out = Words(), []
+        known, plain, adapted = Words(), [], []
         for text in texts["text"]:
             words = (text or "").split()
             length = sum(map(len, words)) + len(words)
-            out.append(math.exp(-sum(map(known.__getitem__, words)) / length) if words else None)
-        return pd.DataFrame({"doc_id": texts["doc_id"], "lang": texts["lang"].to_numpy(object), "perplexity": out})
+            plain.append(math.exp(-sum(map(known.__getitem__, words)) / length) if words else None)
+            adapted.append(math.exp(-adapted_score(words, known) / length) if words else None)
+        return pd.DataFrame({"doc_id": texts["doc_id"], "lang": texts["lang"].to_numpy(object),
+                             "perplexity": plain, "adapted": adapted})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = texts.groupBy("batch").cogroup(scores.groupBy("batch")).applyInPandas(
-        score, f"doc_id {kind}, lang string, perplexity double")
+        score, f"doc_id {kind}, lang string, perplexity double, adapted double")
     marked = listed.select(F.col("doc_id").alias("_id"), F.lit(True).alias("trusted"))
     return stage(scored.join(marked, F.col("doc_id") == F.col("_id"), "left").drop("_id"), "perplexities")
 
 
 def classified(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``accepted``.
+    """``doc_id``, ``lang``, ``perplexity``, its highest value ``threshold``,
+    ``accepted``, the ``adapted`` perplexity, and its lowest value ``least_adapted``.
 
-    The threshold comes from the trusted documents of the same language; null
-    is a language of its own. Documents are accepted where nothing speaks
+    Both limits come from the trusted documents of the same language; null is a
+    language of its own. Documents are accepted where nothing speaks
     against them: texts without words, and languages without trusted documents.
     Repeated rows are judged alike; other columns are ignored.
     """
     scored = perplexities(docs, trusted)
     limits = stage(
         scored.filter("trusted").groupBy(F.col("lang").alias("_lang"))
-        .agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("threshold")),
+        .agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("threshold"),
+             (F.percentile_approx("adapted", 1 - QUANTILE, 10_000) / LOW_MARGIN).alias("least_adapted")),
         "thresholds",
     )
     judged = scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    accepted = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return judged.select("doc_id", "lang", "perplexity", "threshold", accepted.alias("accepted"))
+    within = (F.col("perplexity") <= F.col("threshold")) & (F.col("adapted") >= F.col("least_adapted"))
+    accepted = F.coalesce(within, F.lit(True)).alias("accepted")
+    return judged.select("doc_id", "lang", "perplexity", "threshold", accepted, "adapted", "least_adapted")
 
 
 def accepted_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
