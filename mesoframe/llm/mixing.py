@@ -59,8 +59,9 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, max_repeats=MAX_REPEATS)
         .withColumn("most", F.col("source_size") * F.lit(float(max_repeats)))
         .withColumn("full", F.col("most") / F.col("weight"))
         .withColumn("level", level)
-        # The first source that the level does not fill sets it for the rest.
-        .withColumn("level", F.min_by("level", F.when(F.col("level") < F.col("full"), F.col("full"))).over(total))
+        # The first source that the level does not fill sets it for the rest. From there on
+        # the level only falls, so it is the highest of them, whatever the order of ties.
+        .withColumn("level", F.max(F.when(F.col("level") < F.col("full"), F.col("level"))).over(total))
         .withColumn("target", F.least(F.col("most"), F.coalesce(F.col("level") * F.col("weight"), F.col("most"))))
         .select("source", "source_size", "target")
     )
