@@ -14,6 +14,7 @@ from mesoframe.llm import (
     nearest,
     packing,
     quality,
+    repeated_lines,
     repeats,
     secrets,
     sharding,
@@ -91,3 +92,10 @@ def with_tokens(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document goes in sequences of 2,048, 4,096 or 8,192 tokens."""
     return packing.pack(with_tokens(table(spark, tables_dir, "documents")))
+
+
+def lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, those dropped as repeated, and a digest of the rest."""
+    found = repeated_lines.without_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
