@@ -13,6 +13,7 @@ from mesoframe.llm import (
     near_duplicates,
     nearest,
     packing,
+    prefix_trie,
     quality,
     repeated_lines,
     repeats,
@@ -99,3 +100,14 @@ def lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_lines.without_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select(
         "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def conversation_trie(dialogues: DataFrame) -> DataFrame:
+    """Shared beginnings of conversations, with a digest of those that end at each."""
+    nodes = prefix_trie.conversation_nodes(dialogues)
+    digests = prefix_trie.copy_digests(dialogues)
+    return nodes.join(digests, "first_end", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
