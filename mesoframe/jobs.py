@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mesoframe import session
 from mesoframe.operators import catalog, decode
-from mesoframe.plans import analytics, ingest, monitoring, stations, validation
+from mesoframe.plans import analytics, hourly, ingest, maintenance, monitoring, neighbours, stations, validation
 from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, REJECT_SCHEMA
 from mesoframe.sources.tables import Tables, read_observations
 
@@ -600,3 +600,31 @@ def stuck_sensor_periods(spark, tables_dir, min_readings=3, min_hours=3.0) -> Da
     """Periods in which a station keeps sending one value of a measure."""
     obs = _tables(spark, tables_dir).observations(spark)
     return monitoring.stuck_sensor_periods(obs, min_readings, min_hours)
+
+
+def hourly_series(spark, tables_dir, max_gap_hours=6) -> DataFrame:
+    """A regular hourly series per station, with short gaps filled."""
+    return hourly.hourly_series(_tables(spark, tables_dir).observations(spark), max_gap_hours)
+
+
+def neighbour_temperature_bias(spark, tables_dir, k=5, radius_km=100.0) -> DataFrame:
+    """How far each station's temperature lies from that of nearby stations."""
+    obs = _tables(spark, tables_dir).observations(spark)
+    return neighbours.neighbour_temperature_bias(obs, k, radius_km)
+
+
+# --- upkeep of the stored table --------------------------------------------
+
+
+def correct_stored_readings(spark, tables_dir, table_path=None) -> DataFrame:
+    """Stored observations with the measures of their newest delivery.
+
+    Corrects the table at ``table_path``, partitioned by obs_date. Without it, a
+    partitioned copy of the folder's own table is corrected, which stays as it is.
+    """
+    t = _tables(spark, tables_dir)
+    if table_path is None:
+        table_path = session.fresh_path(spark, "observations")
+        ingest.write_observations(t.observations(spark), table_path, "overwrite")
+    maintenance.correct_readings(spark, t.obs_responses(spark), table_path)
+    return read_observations(spark, table_path).select(*OBSERVATION_COLUMNS)

@@ -37,6 +37,7 @@ from mesoframe.operators.dedupe import (
     stored_in_dates,
     stored_of_stations,
 )
+from mesoframe.operators.replace import finish_replacements
 from mesoframe.operators.stage import StagingArea, stage
 from mesoframe.schemas import (
     FEATURE_COLUMNS,
@@ -355,6 +356,7 @@ def load_observations(
     of the batch.  A load that stopped at any point converges when it is run
     again.  Returns the load counts.
     """
+    finish_replacements(spark, table_path)
     ours = responses if roster is None else roster_filter(responses, roster)
     with StagingArea(spark, "load") as area:
         decoded = area.stage(decode_responses(ours, missing), "decoded")

@@ -93,6 +93,15 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself, if it is there."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
