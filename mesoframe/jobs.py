@@ -362,6 +362,14 @@ def catalog_changes(spark, tables_dir) -> DataFrame:
     return stations.catalog_changes(t.stations(spark), t.catalog_pages(spark))
 
 
+def merged_station_records(spark, tables_dir) -> DataFrame:
+    """One complete record per station, merged from all tables that name it."""
+    t = _tables(spark, tables_dir)
+    return stations.merged_station_records(
+        t.catalog_pages(spark), t.stations(spark), t.roster(spark), t.observations(spark)
+    )
+
+
 # --- monitoring ------------------------------------------------------------
 
 

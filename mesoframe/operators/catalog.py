@@ -5,7 +5,8 @@ A page is usable when its status is 200 and its body is JSON with a
 has an explicit null ``elevation`` object; otherwise every feature becomes
 one line, in (response_seq, array position) order.  Values are copied as
 sent: no trimming, case folding or deduplication, and coordinates come only
-from ``properties.latitude``/``longitude`` (null when absent).
+from ``properties.latitude``/``longitude`` (null when absent).  Those of the
+feature's geometry are given apart.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def _null_elevation(feature):
 
 
 def catalog_lines(pages: DataFrame) -> DataFrame:
-    """Station lines with their order keys (response_seq, feature_pos)."""
+    """Station lines with their order keys (response_seq, feature_pos) and the
+    coordinates of their geometry (point_latitude, point_longitude)."""
     parsed = pages.select(
         "response_seq",
         "status",
@@ -55,6 +57,8 @@ def catalog_lines(pages: DataFrame) -> DataFrame:
         F.try_variant_get(props["longitude"], "$", "double").alias("longitude"),
         props["timeZone"].alias("time_zone"),
         F.try_variant_get(props["elevation"], "$.value", "double").alias("elevation_m"),
+        F.try_variant_get(F.col("f.geometry"), "$.coordinates[1]", "double").alias("point_latitude"),
+        F.try_variant_get(F.col("f.geometry"), "$.coordinates[0]", "double").alias("point_longitude"),
     )
 
 

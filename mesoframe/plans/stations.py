@@ -52,6 +52,51 @@ def save_roster(spark: SparkSession, roster: DataFrame, path: str) -> DataFrame:
     return read_station_csv(spark, path)
 
 
+def _place(latitude: str, longitude: str) -> Column:
+    """Both coordinates, or null if one is missing."""
+    known = F.col(latitude).isNotNull() & F.col(longitude).isNotNull()
+    return F.when(known, F.struct(F.col(latitude).alias("latitude"), F.col(longitude).alias("longitude")))
+
+
+def merged_station_records(
+    pages: DataFrame, stations: DataFrame, roster: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """One complete record per station id found in any of the four inputs.
+
+    Every column takes its value from the first source that has one: the station's last
+    line in the fresh catalog pages, the smallest value in the saved catalog, the smallest
+    in the roster, and for name and place the newest observation. The coordinates go
+    together and come from one row; a fresh line without them gives those of its geometry.
+    Text is copied as it is, and empty text is a value.
+
+    Each source is first reduced to one row per station, so that the busiest station costs
+    no more than others where the sources meet.
+    """
+    columns = ["station_name", "place", "time_zone", "elevation_m"]
+
+    def last(column: str, *order: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
+
+    place = _place("latitude", "longitude")
+    fresh = catalog_lines(pages).withColumn("place", F.coalesce(place, _place("point_latitude", "point_longitude")))
+    sources = [
+        fresh.groupBy("station_id").agg(*(last(c, "response_seq", "feature_pos") for c in columns)),
+        *(
+            lines.withColumn("place", place).groupBy("station_id").agg(*(F.min(c).alias(c) for c in columns))
+            for lines in (stations, roster)
+        ),
+        observations.withColumn("place", place).groupBy("station_id").agg(
+            *(last(c, "observed_at", "unique_key") for c in columns[:2])),
+    ]
+    ranked = [rows.withColumn("rank", F.lit(i)) for i, rows in enumerate(sources)]
+    every = ranked[0]
+    for rows in ranked[1:]:
+        every = every.unionByName(rows, allowMissingColumns=True)
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("rank"))).alias(c) for c in columns]
+    merged = every.filter("station_id IS NOT NULL").groupBy("station_id").agg(*first)
+    return merged.select("station_id", "station_name", "place.*", "time_zone", "elevation_m")
+
+
 def export_catalog_csv(spark: SparkSession, stations: DataFrame, path: str) -> DataFrame:
     """Write station lines as CSV and read them back with the declared schema."""
     write_station_csv(stations, path)
