@@ -482,6 +482,19 @@ def streaming_hourly_counts(spark, tables_dir, state_path=None) -> DataFrame:
     return _stream_observations(spark, tables_dir, "hourly_counts", state_path)
 
 
+def streaming_wind_changes(spark, tables_dir, state_path=None) -> DataFrame:
+    """Change of every wind reading over the table read as a stream; late
+    readings correct earlier changes."""
+    from mesoframe.schemas import OBSERVATION_SCHEMA
+    from mesoframe.streaming import runner, wind
+
+    t = _tables(spark, tables_dir)
+    runner.prepare(spark)
+    stream = runner.file_stream(spark, t.path("observations"), OBSERVATION_SCHEMA)
+    base = state_path or session.fresh_path(spark, "stream-wind")
+    return wind.wind_changes_stream(stream, base + "/checkpoint", base + "/log")
+
+
 def streaming_reject_counts(spark, tables_dir, state_path=None) -> DataFrame:
     """Running reject count per reason over responses read as a stream."""
     from mesoframe.schemas import OBS_RESPONSE_SCHEMA

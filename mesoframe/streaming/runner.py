@@ -72,6 +72,19 @@ def run_available(
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def run_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append everything available now to a Parquet table, each row once, also when a
+    stopped run is started again; returns the table."""
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(path)
+    )
+    query.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+
 def update_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's changed groups to a log."""
 
