@@ -34,6 +34,19 @@ def write_bucketed(
     return df.sparkSession.table(name)
 
 
+def open_bucketed(
+    spark: SparkSession, name: str, path: str, columns: str, keys: Sequence[str], buckets: int
+) -> DataFrame:
+    """The table that :func:`write_bucketed` left at ``path``, under ``name``, also in
+    another session. ``columns`` declares them as in ``id STRING, n INT``."""
+    listed = ", ".join(keys)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(name)
+
+
 def drop_entry(spark: SparkSession, name: str) -> None:
     """Forget the catalog entry of a table with its own folder; its files stay."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -33,6 +33,19 @@ def new_observations(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def mark_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """A deduplicated batch with ``is_stored``; rows stored already keep only that.
+
+    One relation then holds both the new rows and the counts of a load.
+    """
+    keys = stored.select(F.col("unique_key").alias("_stored_key")).withColumn("_found", F.lit(True))
+    joined = batch.join(keys, F.col("unique_key") == F.col("_stored_key"), "left")
+    found = F.col("_found").isNotNull()
+    return joined.select(
+        *(F.when(~found, F.col(c)).alias(c) for c in OBSERVATION_COLUMNS), found.alias("is_stored")
+    )
+
+
 def stored_in_dates(stored: DataFrame, first, last) -> DataFrame:
     """Stored rows limited to a date range.
 

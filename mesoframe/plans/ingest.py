@@ -6,14 +6,14 @@ The load is insert-if-absent on the natural key ``unique_key``:
 2. decode bodies (:mod:`mesoframe.operators.decode`) and quarantine rejects;
 3. keep features observed inside the window their request asked for;
 4. keep the first arrival of every key by (response_seq, feature_pos);
-5. anti-join with the stored keys of the batch's dates and stations and
-   append the rest, partitioned by obs_date.
+5. mark the keys stored already, among those of the batch's dates and stations,
+   and append the rest, partitioned by obs_date.
 
-Plain Parquet has no primary key or MERGE, so idempotence comes from the
-anti-join: loading the same responses again finds every key stored and
+Plain Parquet has no primary key or MERGE, so idempotence comes from this
+comparison: loading the same responses again finds every key stored and
 appends nothing, and a rerun after a failed append converges because a failed
 Spark write commits no files.  New rows are materialised before the append so
-that the anti-join never sees its own output.  A single writer per table is
+that the comparison never sees its own output.  A single writer per table is
 assumed.
 """
 
@@ -33,10 +33,12 @@ from mesoframe.operators.decode import (
 )
 from mesoframe.operators.dedupe import (
     dedupe_first_wins,
+    mark_stored,
     new_observations,
     stored_in_dates,
     stored_of_stations,
 )
+from mesoframe.operators.key_index import KeyIndex
 from mesoframe.operators.replace import finish_replacements
 from mesoframe.operators.stage import StagingArea, stage
 from mesoframe.schemas import (
@@ -168,10 +170,9 @@ def load_counts(
     with StagingArea(spark, "counts") as area:
         decoded = area.stage(decode_responses(ours), "decoded")
         in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
-        batch = area.stage(dedupe_first_wins(in_window), "batch")
-        candidates = stored_for_batch(batch, stored)
-        new_rows = area.stage(new_observations(batch, candidates), "new")
-        counts = _staged_counts(decoded, batch, new_rows)
+        candidates = stored_for_batch(in_window, stored)
+        keys = area.stage(mark_stored(dedupe_first_wins(in_window), candidates).select("is_stored"), "keys")
+        counts = _staged_counts(decoded, keys)
     return spark.createDataFrame([counts], LOAD_COUNT_SCHEMA)
 
 
@@ -344,6 +345,7 @@ def load_observations(
     history: DataFrame | None = None,
     replace_rejects: bool = False,
     rollup_path: str | None = None,
+    key_index: KeyIndex | None = None,
 ) -> LoadResult:
     """Load raw responses into the observation table at ``table_path``.
 
@@ -353,7 +355,8 @@ def load_observations(
     ``quarantine_path``, or replace its content when ``replace_rejects`` is
     set (a per-batch quarantine folder written again on a replay).  With
     ``rollup_path`` the daily rollup of the table is refreshed for the dates
-    of the batch.  A load that stopped at any point converges when it is run
+    of the batch.  With ``key_index`` the stored keys come from that index, which a load
+    of many dates and stations joins without shuffling them.  A load that stopped at any point converges when it is run
     again.  Returns the load counts.
     """
     finish_replacements(spark, table_path)
@@ -368,16 +371,19 @@ def load_observations(
             add_rejects(reject_rows(decoded), quarantine_path)
 
         in_window = lookback_rows(feature_rows(decoded)).select(*FEATURE_COLUMNS)
-        batch = area.stage(dedupe_first_wins(in_window), "batch")
-        first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
-
-        candidates = stored_of_stations(
-            stored_in_dates(_stored(spark, table_path, history), first, last), batch
-        )
-        new_rows = area.stage(new_observations(batch, candidates), "new")
-        counts = _staged_counts(decoded, batch, new_rows)
+        first, last = in_window.agg(F.min("obs_date"), F.max("obs_date")).first()
+        stored = _stored(spark, table_path, history)
+        if key_index is not None:
+            candidates = key_index.keys(stored)
+        else:
+            candidates = stored_of_stations(stored_in_dates(stored, first, last), in_window)
+        keys = area.stage(mark_stored(dedupe_first_wins(in_window), candidates), "keys")
+        counts = _staged_counts(decoded, keys)
+        new_rows = keys.filter(~F.col("is_stored"))
         if counts["n_inserted"] > 0:
             write_observations(new_rows, table_path, "append", counts["n_inserted"])
+            if key_index is not None:
+                key_index.add(new_rows)
         else:
             _ensure_table(spark, table_path)
         if rollup_path and first is not None:
@@ -390,41 +396,36 @@ def load_observations(
     return LoadResult(table_path, quarantine_path, counts)
 
 
-def _staged_counts(decoded: DataFrame, batch: DataFrame, new_rows: DataFrame) -> dict:
-    """Load counts from the staged steps of a load, without another join:
-    keys in the batch that are not new were already stored."""
+def _staged_counts(decoded: DataFrame, keys: DataFrame) -> dict:
+    """Load counts from the staged steps of a load, without another join.
+
+    Features are counted per response, where all rows of a response already lie together,
+    so hardly anything is shuffled. A response delivered several times repeats all of its
+    rows, among them one that is its first or only one.
+    """
     loadable = (
         F.col("feature_pos").isNotNull()
         & F.col("has_timestamp")
         & F.col("observed_at").isNotNull()
         & (F.col("observed_at") >= F.col("request_start"))
     )
-    # Repeated deliveries repeat (response_seq, feature_pos): count them once.
-    per_batch = decoded.agg(
-        F.count_distinct("response_seq"),
-        F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("response_seq"))),
-        F.count_distinct(
-            F.when(loadable, F.struct("response_seq", "feature_pos"))
-        ),
-    ).first()
-    sizes = (
-        batch.select(F.lit("batch").alias("part"))
-        .unionByName(new_rows.select(F.lit("new").alias("part")))
-        .groupBy("part")
-        .count()
-        .collect()
+    per_response = decoded.groupBy("response_seq").agg(
+        F.count_if(loadable).alias("n"),
+        F.count_if(F.coalesce("feature_pos", F.lit(0)) == 0).alias("copies"),
+        F.bool_or(F.col("reason").isNotNull()).alias("rejected"),
     )
-    size = {r["part"]: r["count"] for r in sizes}
-    n_rows = int(per_batch[2])
-    n_keys = size.get("batch", 0)
-    n_inserted = size.get("new", 0)
+    total = per_response.agg(
+        F.count("*"), F.count_if("rejected"), F.sum(F.call_function("div", F.col("n"), F.col("copies")))
+    ).first()
+    n_keys, n_stored = keys.agg(F.count("*"), F.count_if("is_stored")).first()
+    n_rows = int(total[2] or 0)
     return {
-        "n_responses": int(per_batch[0]),
-        "n_rejected_responses": int(per_batch[1]),
+        "n_responses": total[0],
+        "n_rejected_responses": total[1],
         "n_rows": n_rows,
         "n_batch_duplicates": n_rows - n_keys,
-        "n_already_stored": n_keys - n_inserted,
-        "n_inserted": n_inserted,
+        "n_already_stored": n_stored,
+        "n_inserted": n_keys - n_stored,
     }
 
 
