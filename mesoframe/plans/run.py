@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from mesoframe.plans import analytics, ingest, validation
 from mesoframe.schemas import OBSERVATION_COLUMNS
 from mesoframe.sources.tables import read_observations
 
+log = logging.getLogger(__name__)
+
 
 def full_run(
     spark: SparkSession,
@@ -122,3 +125,37 @@ def fetch_and_ingest(
     return ingest.load_observations(
         spark, this_run, roster, table_path, quarantine_path, missing, history
     )
+
+
+def fetch_catalog(
+    spark: SparkSession, base_url: str, transport, pages_path: str, catalog_path: str, max_pages: int = 1000
+) -> DataFrame | None:
+    """Request the station catalog page by page, save the raw pages, and build the catalog.
+
+    Every page names the next one, so they are requested one after another, until a page
+    has no stations or names none. Pages are appended to ``pages_path``. The catalog at
+    ``catalog_path`` is written from this run's pages only if all of them arrived;
+    otherwise it stays as it was and the result is None.
+    """
+    from mesoframe.plans.stations import build_station_catalog
+    from mesoframe.schemas import CATALOG_PAGE_SCHEMA
+    from mesoframe.session import path_exists
+    from mesoframe.sources import http
+
+    last_seq = None
+    if path_exists(spark, pages_path):
+        saved = spark.read.schema(CATALOG_PAGE_SCHEMA).parquet(pages_path)
+        last_seq = saved.agg(F.max("response_seq")).first()[0]
+    first_seq = seq = (last_seq or 0) + 1
+    url = f"{base_url}/stations"
+    following = F.when(
+        F.get_json_object("body", "$.features[0]").isNotNull(), F.get_json_object("body", "$.pagination.next"))
+    while url and seq < first_seq + max_pages:
+        request = spark.createDataFrame([(None, None, url)], "station_id string, start timestamp, request_url string")
+        saved = http.save_catalog_pages(spark, http.fetch(request, transport, 1), pages_path, seq)
+        status, url = saved.filter(F.col("response_seq") == seq).select("status", following).first()
+        if status != 200:
+            log.warning("catalog page %d failed with status %s; the catalog stays as it was", seq, status)
+            return None
+        seq += 1
+    return build_station_catalog(spark, saved.filter(F.col("response_seq") >= first_seq), catalog_path)
