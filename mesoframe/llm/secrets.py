@@ -28,17 +28,22 @@ FORMATS = (
 #: Candidates for the entropy scan.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 24
+#: A long candidate is scanned in pieces of so many characters.
+PIECE = 128
 #: Character class of a candidate, its alphabet, and the least bits per character
-#: in some window. Alphabetic runs are long words far more often than secrets.
+#: in some window. Letters count only if they change case again and again: other runs
+#: are long words far more often than secrets.
 CLASSES = (
     ("hexadecimal", r"^[0-9A-Fa-f]+$", 3.0),
     ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.9),
+    ("letters", r"^(?=(?:.*?[a-z][A-Z]){4})[A-Za-z]+$", 4.1),
 )
-#: Strings that look random and are public: UUIDs, paths, and documented examples.
+#: Strings that look random and are public: UUIDs, documented examples, which say so at
+#: their end, and names joined by strokes.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|changeme",
-    r"^(/?[A-Za-z_-]+)+/?$",
+    r"(?i)(example|sample|placeholder|changeme)(key)?$",
+    r"^(?=.*[/_-])(?!.*//)[A-Za-z/_-]+$",
 )
 
 
@@ -74,6 +79,11 @@ def format_spans(text: Column, kind: str, pattern: str, group: int, least: int)
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"] >= least))
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The highest entropy, in bits per character, of any window of ``string``.
 
@@ -96,13 +106,20 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     def slide(state: Column, at: Column) -> Column:
         # Characters at .. at+window-1 follow those of the window before.
         kept = F.substring(string, at, F.lit(window - 1))
-        leaving = count(kept, F.substring(string, at - 1, F.lit(1)))
-        entering = count(kept, F.substring(string, at + window - 1, F.lit(1)))
-        total = (
-            state["total"] - weighted(leaving + 1) + weighted(leaving)
-            + weighted(entering + 1) - weighted(entering)
+
+        def others(char: Column) -> Column:
+            """How often ``char`` occurs among the characters that stay."""
+            return (F.lit(window - 1) - F.length(F.replace(kept, char, F.lit("")))).cast("double")
+
+        counts = F.struct(
+            others(F.substring(string, at - 1, F.lit(1))).alias("leaving"),
+            others(F.substring(string, at + window - 1, F.lit(1))).alias("entering"),
         )
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
+        total = once(counts, lambda n: (
+            state["total"] - weighted(n["leaving"] + 1) + weighted(n["leaving"])
+            + weighted(n["entering"] + 1) - weighted(n["entering"])
+        ))
+        return once(total, lambda t: F.struct(t.alias("total"), F.least(state["least"], t).alias("least")))
 
     places = F.when(F.length(string) > window, F.sequence(F.lit(2), F.length(string) - window + 1))
     start = F.struct(initial.alias("total"), initial.alias("least"))
@@ -110,6 +127,18 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.lit(math.log2(window)) - least / window
 
 
+def highest_entropy_in_pieces(string: Column, window: int = WINDOW) -> Column:
+    """The same for strings of any length, in time that grows with the length.
+
+    A character deep inside a long string takes long to reach, so it is cut into pieces.
+    They overlap by one less than a window, so every window lies in one of them.
+    """
+    pieces = F.regexp_extract_all(string, F.lit(f"(?=(.{{{window},{PIECE}}})).{{1,{PIECE - window + 1}}}"), F.lit(1))
+    whole = F.length(string) <= PIECE
+    return F.when(whole, highest_entropy(string, window)).otherwise(
+        F.array_max(F.transform(pieces, lambda piece: highest_entropy(piece, window))))
+
+
 def entropy_spans(text: Column) -> Column:
     """Spans of candidates that look random in some window, unless allowed."""
 
@@ -122,7 +151,7 @@ def entropy_spans(text: Column) -> Column:
         for _, members, least in reversed(CLASSES):
             limit = F.when(found.rlike(members), F.lit(least)).otherwise(limit)
         return ~allowed & F.coalesce(
-            F.when(limit.isNotNull(), highest_entropy(found) >= limit), F.lit(False)
+            F.when(limit.isNotNull(), highest_entropy_in_pieces(found) >= limit), F.lit(False)
         )
 
     spans = located(text, CANDIDATE, "entropy", 0)
@@ -133,7 +162,7 @@ def with_spans(docs: DataFrame, name: str = "spans") -> DataFrame:
     """``docs`` with an array of (start, rank, end, kind), in order.
 
     Positions count code points; the end is exclusive. A random-looking string
-    that overlaps a span of a known format is not reported again. Null and empty
+    inside a span of a known format is not reported again; one that goes beyond it is. Null and empty
     texts have no spans. An existing column called ``name`` is replaced.
     """
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
@@ -147,7 +176,7 @@ def with_spans(docs: DataFrame, name: str = "spans") -> DataFrame:
     known = F.concat(*(ranked(format_spans(text, *f), i) for i, f in enumerate(FORMATS)))
     found = docs.withColumn(name, known).withColumn("_random", ranked(entropy_spans(text), len(FORMATS)))
     fresh = F.filter("_random", lambda r: ~F.exists(
-        F.col(name), lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+        F.col(name), lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
     return found.withColumn(name, F.array_sort(F.concat(F.col(name), fresh))).drop("_random")
 
 

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 #: Characters of one chunk.
 CHUNK_CHARS = 1 << 16
 #: Remembered words per worker.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 400_000
 #: Compiled transitions per worker; they are forgotten when there are more.
-TRANSITIONS = 100_000
+TRANSITIONS = 300_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
