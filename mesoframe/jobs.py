@@ -16,7 +16,19 @@ from pyspark.sql import functions as F
 
 from mesoframe import session
 from mesoframe.operators import catalog, decode
-from mesoframe.plans import analytics, hourly, ingest, maintenance, monitoring, neighbours, stations, validation
+from mesoframe.plans import (
+    analytics,
+    climate,
+    forecast,
+    hourly,
+    ingest,
+    maintenance,
+    monitoring,
+    neighbours,
+    stations,
+    validation,
+)
+from mesoframe.plans import wind_events as events
 from mesoframe.schemas import FEATURE_COLUMNS, OBSERVATION_COLUMNS, REJECT_SCHEMA
 from mesoframe.sources.tables import Tables, read_observations
 
@@ -634,6 +646,22 @@ def neighbour_temperature_bias(spark, tables_dir, k=5, radius_km=100.0) -> DataF
     return neighbours.neighbour_temperature_bias(obs, k, radius_km)
 
 
+def monthly_climate_report(spark, tables_dir) -> DataFrame:
+    """Highs, lows, wind and humidity per station and month of its own time zone."""
+    t = _tables(spark, tables_dir)
+    return climate.monthly_climate_report(t.observations(spark), t.stations(spark), t.roster(spark))
+
+
+def forecast_temperature(spark, tables_dir, as_of="2025-06-01T00:00:00Z", days=7) -> DataFrame:
+    """Hourly temperature of every station for the days from ``as_of``."""
+    return forecast.forecast_temperature(_tables(spark, tables_dir).observations(spark), as_of, days)
+
+
+def wind_events(spark, tables_dir, min_wind=20.0, radius_km=100.0) -> DataFrame:
+    """Winds that rose at neighbouring stations together or in turn."""
+    return events.wind_events(_tables(spark, tables_dir).observations(spark), min_wind, radius_km)
+
+
 # --- upkeep of the stored table --------------------------------------------
 
 

@@ -37,10 +37,25 @@ def distance_metres(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
     return F.round(F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2000 * EARTH_KM)).cast("bigint")
 
 
-def _cubes(width: float) -> list[Column]:
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(axis / width) for axis in axes]
+def _cubes(width: float, latitude: str, longitude: str) -> list[Column]:
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return [F.floor(axis / width).alias(name) for name, axis in axes.items()]
+
+
+def within_radius(places: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """Each of ``places`` (``latitude``, ``longitude``) with every row of ``others``
+    (``other_latitude``, ``other_longitude`` and more) within the radius, and ``metres``."""
+    # The chord of the radius, a little wider against rounding.
+    width = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2) * 1.0001 + 1e-9
+    listed = others.select("*", *_cubes(width, "other_latitude", "other_longitude"))
+    looking = places.select("latitude", "longitude", *_cubes(width, "latitude", "longitude"))
+    steps = F.array(*(F.lit(i) for i in (-1, 0, 1)))
+    for axis in "xyz":
+        looking = looking.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+    metres = distance_metres(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
+    return looking.join(listed, ["x", "y", "z"]).drop("x", "y", "z").withColumn("metres", metres).filter(
+        F.col("metres") <= round(radius_km * 1000))
 
 
 def nearest_stations(positions: DataFrame, k: int = 5, radius_km: float = 100.0) -> DataFrame:
@@ -50,21 +65,12 @@ def nearest_stations(positions: DataFrame, k: int = 5, radius_km: float = 100.0)
     Stations at one place share their candidates: only the first k + 1 ids of a place
     can be among anyone's k nearest, so a crowded place costs no more than others.
     """
-    # The chord of the radius, a little wider against rounding.
-    width = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2) * 1.0001 + 1e-9
     place = ["latitude", "longitude"]
-    x, y, z = _cubes(width)
     by_id = Window.partitionBy(*place).orderBy("station_id")
     listed = positions.withColumn("n", F.row_number().over(by_id)).filter(F.col("n") <= k + 1).select(
         F.col("latitude").alias("other_latitude"), F.col("longitude").alias("other_longitude"),
-        F.col("station_id").alias("neighbour_id"), x.alias("x"), y.alias("y"), z.alias("z"))
-    steps = F.array(*(F.lit(i) for i in (-1, 0, 1)))
-    looking = positions.select(*place).distinct().select(*place, x.alias("x"), y.alias("y"), z.alias("z"))
-    for axis in "xyz":
-        looking = looking.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
-    metres = distance_metres(*map(F.col, (*place, "other_latitude", "other_longitude")))
-    found = looking.join(listed, ["x", "y", "z"]).withColumn("metres", metres).filter(
-        F.col("metres") <= round(radius_km * 1000))
+        F.col("station_id").alias("neighbour_id"))
+    found = within_radius(positions.select(*place).distinct(), listed, radius_km)
 
     nearest = Window.partitionBy(*place).orderBy("metres", "neighbour_id")
     candidates = found.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
