@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mesoframe.llm.components import components, forest
+from mesoframe.operators.components import components, forest
 from mesoframe.llm.vectors import usable
 from mesoframe.operators.stage import stage
 
