@@ -1,55 +1,72 @@
 """Wind events: windy hours joined across neighbouring stations and following hours.
 
-Consecutive windy hours at one place are a spell. Spells of places within the radius are
-linked if they touch in time, and linked spells form an event. One of two such spells
-begins while the other lasts or in the hour after it, so only first hours look for
-partners: a spell has at most one link per nearby place, however long both last.
+The windy hours of one day, and the last hour of the day before, meet in one task, which
+joins them into clusters. So a day costs as much as it has windy hours, however many
+stations are near each other, and only the last hours of the days link clusters further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mesoframe.operators.components import components
+from mesoframe.operators.components import components, forest
+from mesoframe.operators.nearby import near_groups
 from mesoframe.operators.sequence import hour_bucket
 from mesoframe.operators.stage import stage
-from mesoframe.plans.neighbours import station_positions, within_radius
+from mesoframe.plans.neighbours import station_positions
 
+_CLUSTERS = ("hour long, first_id string, until long, wind double, station_ids array<string>, "
+             "linked_hour long, linked_id string")
 
-def wind_spells(observations: DataFrame, min_wind: float) -> DataFrame:
-    """Runs of hours with wind of at least ``min_wind`` at one place.
 
-    ``spell`` holds its first hour and the smallest station id in it, which name it;
-    ``until`` is its last hour. Stations at the same position are one place; a station
-    without a position is a place of its own.
-    """
+def windy_hours(observations: DataFrame, min_wind: float) -> DataFrame:
+    """``station_id``, ``hour`` and greatest ``wind`` of hours with wind of at least
+    ``min_wind``, and the station's position, null if it has none."""
     windy = observations.filter(F.col("wind_speed") >= min_wind).groupBy(
         "station_id", hour_bucket("observed_at").alias("hour")).agg(F.max("wind_speed").alias("wind"))
-    placed = windy.join(station_positions(observations), "station_id", "left")
-    place = ["latitude", "longitude", "alone"]
-    hours = placed.withColumn("alone", F.when(F.col("latitude").isNull(), F.col("station_id"))).groupBy(*place, "hour").agg(
-        F.max("wind").alias("wind"), F.min("station_id").alias("first_id"), F.collect_set("station_id").alias("ids"))
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(*place).orderBy("hour"))
-    return hours.withColumn("run", run).groupBy(*place, "run").agg(
-        F.min(F.struct("hour", "first_id")).alias("spell"), F.max("hour").alias("until"), F.max("wind").alias("wind"),
-        F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"),
-    ).drop("run", "alone")
-
-
-def _links(spells: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of spells at different places that touch in time."""
-    spells = spells.filter("latitude IS NOT NULL")
-    places = spells.select("latitude", "longitude").distinct()
-    others = places.toDF("other_latitude", "other_longitude")
-    near = within_radius(places, others, radius_km).filter(
-        "latitude != other_latitude OR longitude != other_longitude").drop("metres")
-    lasting = spells.select(
-        F.col("latitude").alias("other_latitude"), F.col("longitude").alias("other_longitude"),
-        F.col("spell").alias("other"), F.explode(F.sequence(F.col("spell.hour"), F.col("until") + 1)).alias("hour"))
-    beginning = spells.select("latitude", "longitude", "spell", F.col("spell.hour").alias("hour"))
-    return beginning.join(near, ["latitude", "longitude"]).join(
-        lasting, ["other_latitude", "other_longitude", "hour"]).select("spell", "other")
+    return windy.join(station_positions(observations), "station_id", "left")
+
+
+def _joined(rows: pd.DataFrame, radius_km: float) -> np.ndarray:
+    """For each row, in order of hour and station, the first row of its cluster."""
+    placed = np.flatnonzero((rows["latitude"].notna() & rows["longitude"].notna()).to_numpy())
+    groups = near_groups(*(rows[c].to_numpy()[placed] for c in ("hour", "latitude", "longitude")), radius_km)
+    _, least, group = np.unique(groups, return_index=True, return_inverse=True)
+    # A station goes on in the next hour, also one without a position.
+    by_station = rows.sort_values(["station_id", "hour"])
+    goes_on = (by_station["station_id"].shift() == by_station["station_id"]) & (by_station["hour"].diff() == 1)
+    later = np.flatnonzero(goes_on.to_numpy())
+    order = by_station.index.to_numpy()
+    return forest(len(rows), np.concatenate([placed, order[later]]), np.concatenate([placed[least[group]], order[later - 1]]))
+
+
+def day_clusters(windy: DataFrame, radius_km: float) -> DataFrame:
+    """Clusters of windy hours that belong together within a day, and links between them.
+
+    A cluster is named by its first ``hour`` and the smallest station id in it, ``first_id``.
+    Rows with ``station_ids`` are clusters. The others link a station in the last hour of a
+    day to its cluster of this day and to that of the next.
+    """
+
+    def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        start = key[0] * 24
+        rows = rows.sort_values(["hour", "station_id"], ignore_index=True)
+        first = _joined(rows, radius_km)
+        named = rows.assign(first_id=rows["station_id"].to_numpy()[first], until=rows["hour"], begin=rows["hour"].to_numpy()[first])
+        clusters = named[named["hour"] >= start].groupby(["begin", "first_id"], as_index=False).agg(
+            until=("until", "max"), wind=("wind", "max"), station_ids=("station_id", lambda ids: list(set(ids))))
+        links = named[named["hour"].isin([start - 1, start + 23]) & (first != np.arange(len(rows)))]
+        links = links[["begin", "first_id", "hour", "station_id"]].rename(columns={"hour": "linked_hour", "station_id": "linked_id"})
+        found = pd.concat([clusters, links]).rename(columns={"begin": "hour"})
+        found["station_ids"] = found["station_ids"].astype(object).where(found["station_ids"].notna(), None)
+        return found.astype({"until": "Int64", "linked_hour": "Int64"})[[c.split()[0] for c in _CLUSTERS.split(", ")]]
+
+    # The last hour of a day also meets the next day.
+    days = F.array_distinct(F.array(F.floor(F.col("hour") / 24), F.floor((F.col("hour") + 1) / 24)))
+    return windy.withColumn("day", F.explode(days)).groupBy("day").applyInPandas(meet, _CLUSTERS)
 
 
 def wind_events(observations: DataFrame, min_wind: float = 20.0, radius_km: float = 100.0) -> DataFrame:
@@ -60,12 +77,15 @@ def wind_events(observations: DataFrame, min_wind: float = 20.0, radius_km: floa
     from two within ``radius_km``, directly or through others. ``first_station_id`` is the
     smallest id in the event's first hour.
     """
-    spells = stage(wind_spells(observations, min_wind), "wind-spells")
-    joined = components(_links(spells, radius_km), "wind-events")
-    # The least spell of an event has its first hour and the smallest station id in it.
-    found = spells.join(joined, F.col("spell") == F.col("node"), "left").withColumn(
-        "event", F.coalesce("component", "spell"))
-    reached = found.select("event", "until", "wind", F.explode("ids").alias("station_id")).groupBy(
+    found = stage(day_clusters(windy_hours(observations, min_wind), radius_km), "wind-clusters")
+    cluster = F.struct("hour", "first_id")
+    links = found.filter("linked_id IS NOT NULL").select(
+        cluster.alias("cluster"), F.struct(F.col("linked_hour").alias("hour"), F.col("linked_id").alias("first_id")).alias("linked"))
+    joined = components(links, "wind-events")
+    # The least cluster of an event has its first hour and the smallest station id in it.
+    clusters = found.filter("station_ids IS NOT NULL").withColumn("cluster", cluster).join(
+        joined, F.col("cluster") == F.col("node"), "left").withColumn("event", F.coalesce("component", "cluster"))
+    reached = clusters.select("event", "until", "wind", F.explode("station_ids").alias("station_id")).groupBy(
         "event", "station_id").agg(F.max("until").alias("until"), F.max("wind").alias("wind"))
     return reached.groupBy("event").agg(
         F.max("until").alias("until"), F.sort_array(F.collect_list("station_id")).alias("station_ids"),
