@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pandas as pd
+
 from mesoframe import jobs
 from mesoframe.plans import analytics
 from mesoframe.schemas import OBSERVATION_SCHEMA
@@ -41,3 +43,27 @@ def test_late_readings_correct_earlier_changes(spark):
 def test_stored_table_as_a_stream(spark, sf0001):
     found = sorted((tuple(r) for r in jobs.streaming_wind_changes(spark, sf0001).collect()), key=lambda r: r[0])
     assert found == _expected(jobs._tables(spark, sf0001).observations(spark))
+
+
+def test_state_is_written_once_for_many_chunks(spark):
+    """The state of a station and period is written once, however many chunks its readings come in."""
+
+    class Value:
+        def __init__(self):
+            self.kept, self.writes = None, 0
+
+        def exists(self):
+            return self.kept is not None
+
+        def get(self):
+            return self.kept
+
+        def update(self, value):
+            self.kept, self.writes = value, self.writes + 1
+
+    processor = wind.WindChanges()
+    processor.readings = Value()
+    chunks = [pd.DataFrame({"at": [at], "unique_key": [f"k{at}"], "wind": [at * at]}) for at in (3, 1, 2)]
+    out = pd.concat(processor.handleInputRows(("a", 0), iter(chunks), None))
+    assert list(out["at"]) == [1, 2, 3] and list(out["change"][1:]) == [3, 5]
+    assert processor.readings.writes == 1
