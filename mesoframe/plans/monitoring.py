@@ -127,29 +127,39 @@ def stuck_sensor_periods(
     least ``min_readings`` readings that span at least ``min_hours``.
 
     A sequence starts where the value differs from the one before.  Sequences
-    are first summed per UTC hour, so a busy station is spread over many tasks,
-    and those of neighbouring hours are joined where they go on.
+    are first summed per UTC hour, so a busy station is spread over many tasks.
+    Only the first and the last of an hour can go on in another hour, so only
+    these are put in order per station.
     """
     measures = ("temperature", "wind_speed", "humidity")
-    values = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
-    rows = obs.select("station_id", "observed_at", "unique_key", values).filter("value IS NOT NULL")
-    rows = rows.withColumn("_hour", hour_bucket("observed_at"))
-    inside = Window.partitionBy("station_id", "measure", "_hour").orderBy("observed_at", "unique_key")
-    # Within an hour, number the sequences by counting their starts.
-    starts = F.coalesce(F.lag("value").over(inside) != F.col("value"), F.lit(True)).cast("int")
+    rows = obs.select("station_id", "observed_at", "unique_key", *measures, hour_bucket("observed_at").alias("_hour"))
+    inside = Window.partitionBy("station_id", "_hour").orderBy("observed_at", "unique_key")
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    # Within an hour, number the sequences by counting their starts. The readings are put
+    # in order once for all measures.
+    starts = {m: F.coalesce(F.last(m, ignorenulls=True).over(earlier) != F.col(m), F.col(m).isNotNull()) for m in measures}
+    counted = rows.withColumns({f"_starts_{m}": starts[m].cast("int") for m in measures}).withColumns(
+        {f"_run_{m}": F.sum(f"_starts_{m}").over(inside) for m in measures})
+    values = F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_run_{m}").alias("_run")) for m in measures]))
     runs = (
-        rows.withColumn("_starts", starts)
-        .withColumn("_run", F.sum("_starts").over(inside))
+        counted.select("station_id", "observed_at", "_hour", values)
+        .filter("value IS NOT NULL")
         .groupBy("station_id", "measure", "_hour", "_run")
         .agg(F.first("value").alias("value"), F.min("observed_at").alias("period_start"),
              F.max("observed_at").alias("period_end"), F.count("*").alias("n_readings"))
     )
-    across = Window.partitionBy("station_id", "measure").orderBy("_hour", "_run")
-    begins = F.coalesce(F.lag("value").over(across) != F.col("value"), F.lit(True)).cast("int")
+    last_run = F.max("_run").over(Window.partitionBy("station_id", "measure", "_hour"))
+    # The hour of a sequence that has others before and after it there; null for the rest.
+    within = F.when((F.col("_run") > 1) & (F.col("_run") < last_run), F.col("_hour"))
+    across = Window.partitionBy("station_id", "measure", "_within").orderBy("_hour", "_run")
+    goes_on = (F.col("_run") == 1) & (F.lag("value").over(across) == F.col("value"))
+    begins = (~F.coalesce(goes_on, F.lit(False))).cast("int")
     whole = (
-        runs.withColumn("_begins", begins)
+        runs.withColumn("_within", within)
+        .withColumn("_begins", begins)
         .withColumn("_period", F.sum("_begins").over(across))
-        .groupBy("station_id", "measure", "_period")
+        .groupBy("station_id", "measure", "_within", "_period")
         .agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"),
              F.first("value").alias("value"), F.sum("n_readings").alias("n_readings"))
     )
