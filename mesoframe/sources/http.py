@@ -25,6 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: About how much text is held at once before it is handed on.
+PIECE_CHARACTERS = 8 << 20
+
 Reply = tuple  # (status: int | None, error: str | None, body: str | None)
 
 FETCH_SCHEMA = (
@@ -69,9 +72,14 @@ class DirectoryTransport:
 
 
 def _fetch_batches(transport: Callable[[str], Reply]):
+    def table(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+        out["status"] = out["status"].astype("Int32")
+        return out
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for station_id, url, start in zip(
                 batch["station_id"], batch["request_url"], batch["start"]
             ):
@@ -87,9 +95,11 @@ def _fetch_batches(transport: Callable[[str], Reply]):
                         "body": body,
                     }
                 )
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
-            out["status"] = out["status"].astype("Int32")
-            yield out
+                held += len(body or "")
+                if held >= PIECE_CHARACTERS:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     return fetch
 
