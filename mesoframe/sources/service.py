@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from mesoframe.operators.decode import decode_responses, feature_rows
 from mesoframe.schemas import FEATURE_COLUMNS, OBS_RESPONSE_COLUMNS, OBS_RESPONSE_SCHEMA
-from mesoframe.sources.http import Reply
+from mesoframe.sources.http import PIECE_CHARACTERS, Reply
 from mesoframe.streaming.runner import run_to_table
 
 UTC = dt.timezone.utc
@@ -67,18 +67,49 @@ class SavedService:
         return self._latest
 
     def answers(self, stations: list[tuple[int, str]], start: int, end: int) -> Iterator[tuple]:
+        import pyarrow as pa
         import pyarrow.dataset as ds
+        import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
         schema = to_arrow_schema(OBS_RESPONSE_SCHEMA)
         number = ds.field("response_seq")
         wanted = ds.field("station_id").isin([s for _, s in stations]) & (number > start) & (number <= end)
         seen = set()
-        for batch in ds.dataset(self.path).to_batches(columns=OBS_RESPONSE_COLUMNS, filter=wanted, batch_size=100):
-            for row in batch.cast(schema).to_pylist():
-                if row["response_seq"] not in seen:
-                    seen.add(row["response_seq"])
-                    yield tuple(row[c] for c in OBS_RESPONSE_COLUMNS)
+        for part in ds.dataset(self.path).get_fragments():
+            groups = [group.id for group in part.subset(filter=wanted).row_groups]
+            # A scan of the dataset would hold whole row groups, which are large.
+            with part.open() as file:
+                batches = pq.ParquetFile(file, buffer_size=1 << 20, pre_buffer=False).iter_batches(
+                    20, row_groups=groups, columns=OBS_RESPONSE_COLUMNS, use_threads=False)
+                for batch in batches:
+                    answers = pa.Table.from_batches([batch]).filter(wanted).select(OBS_RESPONSE_COLUMNS)
+                    for row in answers.cast(schema).to_pylist():
+                        if row["response_seq"] not in seen:
+                            seen.add(row["response_seq"])
+                            yield tuple(row[c] for c in OBS_RESPONSE_COLUMNS)
+
+
+def _in_pieces(answers: Iterator[tuple]) -> Iterator:
+    """The answers as Arrow batches of about PIECE_CHARACTERS, however long each one is."""
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(OBS_RESPONSE_SCHEMA)
+
+    def piece(rows: list[tuple]):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    body = OBS_RESPONSE_COLUMNS.index("body")
+    rows, held = [], 0
+    for answer in answers:
+        rows.append(answer)
+        held += len(answer[body] or "")
+        if held >= PIECE_CHARACTERS or len(rows) == 10_000:
+            yield piece(rows)
+            rows, held = [], 0
+    if rows:
+        yield piece(rows)
 
 
 class _Requests:
@@ -93,9 +124,9 @@ class _Requests:
         shares = [self.stations[i :: self.concurrency] for i in range(self.concurrency)]
         return [InputPartition((share, start, end)) for share in shares if share or share is shares[0]]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator:
         stations, start, end = partition.value
-        return iter(self.service.answers(stations, start, end) if stations else ())
+        return _in_pieces(self.service.answers(stations, start, end) if stations else ())
 
 
 # Spark tells the two kinds of reader apart by their class.
