@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mesoframe.operators.decode import decode_responses, feature_rows
 from mesoframe.operators.dedupe import stored_in_dates
-from mesoframe.operators.replace import finish_replacements, replace_dates
+from mesoframe.operators.replace import deal_out, finish_replacements, replace_dates
 from mesoframe.operators.stage import StagingArea
 from mesoframe.schemas import MEASURES, OBSERVATION_COLUMNS
 from mesoframe.session import path_exists
@@ -67,7 +67,7 @@ def compact_observations(spark: SparkSession, table_path: str, max_file_bytes: i
             days = _days(dates)
             if not days:
                 break
-            replace_dates(stored.filter(F.col("obs_date").isin(days)), dates, table_path)
+            replace_dates(deal_out(stored.filter(F.col("obs_date").isin(days)), dates), table_path)
         rewritten += len(days)
     return rewritten
 
@@ -102,16 +102,21 @@ def correct_readings(
         same = F.lit(True)
         for measure in MEASURES:
             same = same & F.col(measure).eqNullSafe(F.col(f"newest.{measure}"))
-        days = _days(stored.join(newest, "unique_key").filter(~same))
+        # Short rows find what changes, so that whole rows move only once, to their file.
+        changed = stored.select("unique_key", "obs_date", *MEASURES).join(newest, "unique_key").filter(~same)
+        changes = area.stage(changed.select(
+            "unique_key", "obs_date", *(F.col(f"newest.{m}").alias(f"new_{m}") for m in MEASURES)
+        ).dropDuplicates(["unique_key", "obs_date"]), "changes")
+        days = _days(changes)
         if not days:
             return 0
         stored = stored.filter(F.col("obs_date").isin(days))
-        newest = newest.filter(F.col("delivered_date").isin(days))
-        known = F.col("newest").isNotNull()
-        corrected = stored.join(newest, "unique_key", "left").select(*(
-            F.when(known, F.col(f"newest.{c}")).otherwise(F.col(c)).alias(c) if c in MEASURES else c
+        files = area.stage(
+            stored_files(stored).groupBy("obs_date").agg(_files_needed(max_file_bytes).alias("n_files")), "files")
+        changes = deal_out(changes, files).drop("obs_date").withColumn("is_changed", F.lit(True))
+        corrected = deal_out(stored, files).join(changes, ["file", "unique_key"], "left").select(*(
+            F.when(F.col("is_changed"), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in MEASURES else c
             for c in OBSERVATION_COLUMNS
         ))
-        files = stored_files(stored).groupBy("obs_date").agg(_files_needed(max_file_bytes).alias("n_files"))
-        replace_dates(corrected, files, table_path)
+        replace_dates(corrected, table_path)
     return len(days)

@@ -115,3 +115,24 @@ def test_newest_delivery_corrects_the_stored_row(spark, table):
     assert [d for d in files if after[d] != files[d]] == ["obs_date=2025-05-01"]
     assert maintenance.correct_readings(spark, responses_df(spark, rows[::-1]), table) == 0
     assert _files(spark, table) == after
+
+
+def test_correction_moves_whole_rows_only_to_their_file(spark, table, monkeypatch):
+    plans, replace_dates = [], maintenance.replace_dates
+
+    def noted(rows, *others):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace_dates(rows, *others)
+
+    monkeypatch.setattr(maintenance, "replace_dates", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        newer = response(
+            1, "A1", body([feature("2025-05-01T00:00:00Z", t=9.5)]), dt.datetime(2025, 5, 20, tzinfo=UTC))
+        assert maintenance.correct_readings(spark, responses_df(spark, [newer]), table) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # No second shuffle by key: the join finds both sides dealt out by file.
+    assert len(plans) == 1 and "hashpartitioning(unique_key" not in plans[0]
+    assert _stored(spark, table)["A1_2025-05-01T00:00:00Z"][7] == 9.5
