@@ -5,6 +5,7 @@ import datetime as dt
 import pandas as pd
 import pyarrow as pa
 
+from mesoframe import session
 from mesoframe.sources import http, service
 
 
@@ -24,3 +25,9 @@ def test_the_service_is_read_in_pieces(monkeypatch):
     found = list(service._in_pieces(iter(answers)))
     assert [len(batch) for batch in found] == [2, 2, 2, 1]
     assert [r["body"] for r in pa.Table.from_batches(found).to_pylist()] == [a[-1] for a in answers]
+
+
+def test_a_scan_holds_few_answers_at_once(spark):
+    session.configure(spark)
+    # Answers of 100,000 characters: about 25 MB a task.
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) * 100_000 <= 32 << 20
