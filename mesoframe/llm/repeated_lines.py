@@ -14,6 +14,7 @@ and to write what is left; in between there are only hashes.
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,9 +75,9 @@ class LineRuns:
 
     def merged(self, names: list[str]) -> DataFrame:
         """The runs as one: documents are summed, and the largest id stays."""
-        rows = self.spark.table(names[0])
-        for name in names[1:]:
-            rows = rows.unionByName(self.spark.table(name))
+        # Spark 4.1 unites the buckets of tables that arrive as rows, as after a filter. Those of
+        # plain scans it only strings together, and their equal keys would not be added up.
+        rows = reduce(DataFrame.unionByName, [self.spark.table(n).filter(F.col("n_docs") > 0) for n in names])
         return rows.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
     def add(self, batch: DataFrame) -> None:
